@@ -36,7 +36,7 @@ def parse_source_time(c: Column | str) -> Column:
     """Read ``yyyy-MM-dd HH:mm:ss`` (or with ``T`` between date and time); NULL otherwise."""
     v = _c(c)
     part = [F.regexp_extract(v, _SOURCE_TIME, i) for i in range(1, 7)]
-    ok = v.rlike(_SOURCE_TIME)
+    ok = v.rlike(_SOURCE_TIME) & (part[5].cast("int") < 60)
     made = F.try_make_timestamp_ntz(*[p.cast("int") for p in part[:5]], part[5].cast("decimal(8,6)"))
     return F.when(ok, made)
 

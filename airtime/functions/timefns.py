@@ -101,3 +101,8 @@ def from_epoch_micros(us: Column) -> Column:
     rest = (us - days.cast("long") * 86400000000).cast("decimal(20,0)") / 1000000
     return F.date_add(EPOCH_DATE, days).cast("timestamp_ntz") + F.make_dt_interval(
         F.lit(0), F.lit(0), F.lit(0), rest.cast("decimal(18,6)"))
+
+
+def ntz_literal(value) -> Column:
+    """A Python datetime as a ``timestamp_ntz`` literal, read from text so no zone applies."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtime.functions.text import parse_source_time, text_key
+from airtime.functions.timefns import ntz_literal
 from airtime.operators.hits import client_assets
 from airtime.schemas import ASSET_COLUMNS, ATTRIBUTES
 from airtime.sources.tables import Sources
@@ -56,7 +57,7 @@ def load_assets(src: Sources, client_id: int | None, loaded_at: dt.datetime) ->
     return (pivot_metadata(src, client_id)
             .withColumn("source_start", parse_source_time("source_start"))
             .withColumn("source_stop", parse_source_time("source_stop"))
-            .withColumn("created_at", F.lit(loaded_at).cast("timestamp_ntz"))
+            .withColumn("created_at", ntz_literal(loaded_at))
             .select(*ASSET_COLUMNS))
 
 

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airtime.functions.timefns import ntz_literal
 from airtime.schemas import HIT_COLUMNS, LOADED_HIT_COLUMNS
 from airtime.sources.tables import Sources
 
@@ -75,7 +76,7 @@ def load_hits(src: Sources, client_id: int | None, loaded_at: dt.datetime) -> Da
     latest = hit_latest_version(src.client_hits)
     lineage = hit_lineage(latest.where(F.col("visible")), src.assets, src.hit_processing_parameters,
                           src.media, src.markets, src.regions, client_id)
-    return (lineage.withColumn("created_at", F.lit(loaded_at).cast("timestamp_ntz"))
+    return (lineage.withColumn("created_at", ntz_literal(loaded_at))
             .select(*LOADED_HIT_COLUMNS))
 
 

@@ -264,3 +264,137 @@ def sheet_delivery_summary(spark: SparkSession, folder: str) -> DataFrame:
     rows = _src(spark, folder).audience_sheet_rows
     winners, bad = S.ingest_audience_sheets(rows)
     return S.sheet_delivery_summary(rows, winners, bad)
+
+
+# Stored stages and full loads ---------------------------------------------------------------
+
+def _store(spark: SparkSession, purpose: str):
+    from airtime.session import scratch_dir
+    from airtime.sources.store import ClientStore
+
+    return ClientStore(spark, scratch_dir(spark, purpose))
+
+
+def _stored(store, table: str, rows: DataFrame, client_id: int) -> DataFrame:
+    store.replace(table, rows, [client_id])
+    return store.read(table).where(F.col("client_id") == F.lit(client_id))
+
+
+def load_hits(spark: SparkSession, folder: str) -> DataFrame:
+    src = _src(spark, folder)
+    return _stored(_store(spark, "load-hits"), "hits_staging", H.load_hits(src, DEFAULT_CLIENT, DEFAULT_LOADED_AT),
+                   DEFAULT_CLIENT)
+
+
+def load_assets(spark: SparkSession, folder: str) -> DataFrame:
+    src = _src(spark, folder)
+    return _stored(_store(spark, "load-assets"), "assets", A.load_assets(src, DEFAULT_CLIENT, DEFAULT_LOADED_AT),
+                   DEFAULT_CLIENT)
+
+
+def enrich_detections(spark: SparkSession, folder: str) -> DataFrame:
+    src = _src(spark, folder)
+    return _stored(_store(spark, "enrich-detections"), "detections", detections(src, DEFAULT_CLIENT),
+                   DEFAULT_CLIENT)
+
+
+def minute_model(spark: SparkSession, folder: str) -> DataFrame:
+    """The minute model of the default client, stored alone into an empty minute table."""
+    src = _src(spark, folder)
+    store = _store(spark, "minute-model")
+    pool = minute_rows(src, DEFAULT_CLIENT)
+    if store.manifest("minutes").get("schema"):
+        pool = store.read("minutes").where(F.col("client_id") != DEFAULT_CLIENT).unionByName(pool)
+    store.replace("minutes", O.minute_model(pool), None)
+    return store.read("minutes").where(F.col("client_id") == F.lit(DEFAULT_CLIENT))
+
+
+def replace_client_rows(spark: SparkSession, folder: str) -> DataFrame:
+    src = _src(spark, folder)
+    store = _store(spark, "replace-client")
+    store.replace("minutes", minutes_for(src, DEFAULT_CLIENT), [DEFAULT_CLIENT])
+    store.replace("minutes", minutes_for(src, OTHER_CLIENT), [OTHER_CLIENT])
+    store.replace("minutes", minutes_for(src, DEFAULT_CLIENT).limit(0), [DEFAULT_CLIENT])
+    return store.read("minutes")
+
+
+def build_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The four report levels of the default client, each stored as its own table."""
+    from airtime.session import checkpoint_root
+
+    src = _src(spark, folder)
+    checkpoint_root(spark)
+    store = _store(spark, "build-reports")
+    levels = reports(minutes_for(src, DEFAULT_CLIENT), report_channels(src)).checkpoint(eager=True)
+    for lv, name in R.LEVEL_NAMES.items():
+        store.replace(name, R.level_rows(levels, lv), [DEFAULT_CLIENT])
+    return levels
+
+
+def full_load_client(spark: SparkSession, folder: str) -> DataFrame:
+    from airtime.plans.full_load import full_load, stored_counts
+
+    src = _src(spark, folder)
+    store = _store(spark, "full-load")
+    full_load(src, store, DEFAULT_CLIENT, DEFAULT_LOADED_AT, report_channels(src))
+    return stored_counts(store, DEFAULT_CLIENT)
+
+
+def full_load_restart(spark: SparkSession, folder: str) -> DataFrame:
+    """A full load whose journal lets a stopped run resume; run here to completion once."""
+    return full_load_client(spark, folder)
+
+
+def full_load_all_clients(spark: SparkSession, folder: str) -> DataFrame:
+    from airtime.plans.full_load import full_load, stored_counts
+
+    src = _src(spark, folder)
+    store = _store(spark, "full-load-all")
+    full_load(src, store, None, DEFAULT_LOADED_AT, report_channels(src))
+    return stored_counts(store, None).where(F.col("rows") > 0)
+
+
+def ingest_audience_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest all workbook rows; the typed rows and the quarantine are stored as tables."""
+    rows = _src(spark, folder).audience_sheet_rows
+    winners, bad = S.ingest_audience_sheets(rows)
+    store = _store(spark, "ingest-sheets")
+    store.replace("audience_delivery", winners.withColumn("client_id", F.lit(0).cast("long")), None)
+    store.replace("audience_quarantine", bad.withColumn("client_id", F.lit(0).cast("long")), None)
+    return store.read("audience_delivery").select(*S.INGESTED_COLUMNS)
+
+
+def upsert_audience(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge ingested workbook audience into the audience table and store the result."""
+    src = _src(spark, folder)
+    winners, _ = S.ingest_audience_sheets(src.audience_sheet_rows)
+    merged = S.upsert_audience(src.audience, winners)
+    store = _store(spark, "upsert-audience")
+    store.replace("audience", merged.withColumn("client_id", F.lit(0).cast("long")), None)
+    return store.read("audience").drop("client_id")
+
+
+def copy_sheets_to_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Write Sheet1 of every workbook as quoted delimited text, one folder per workbook."""
+    from airtime.session import scratch_dir
+    from airtime.sources.delimited import current_export, publish_delimited
+
+    rows = _src(spark, folder).audience_sheet_rows.where(F.col("sheet") == S.DATA_SHEET)
+    out = scratch_dir(spark, "sheet-text")
+    publish_delimited(spark, rows, out, columns=S.CELLS, partition_by="workbook")
+    # The published files hold exactly these lines, one folder per workbook.
+    return (spark.read.text(current_export(spark, out))
+            .select("workbook", F.col("value").alias("line"))
+            .join(S.sheet_lines(rows), ["workbook", "line"]))
+
+
+def export_minutes_delimited(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the default client's minute model as quoted delimited text."""
+    from airtime.schemas import MINUTE_COLUMNS
+    from airtime.session import scratch_dir
+    from airtime.sources.delimited import current_export, publish_delimited
+
+    minutes = minutes_for(_src(spark, folder), DEFAULT_CLIENT)
+    out = scratch_dir(spark, "minutes-text")
+    publish_delimited(spark, minutes, out, columns=MINUTE_COLUMNS)
+    return spark.read.text(current_export(spark, out)).withColumnRenamed("value", "line")

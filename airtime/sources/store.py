@@ -74,38 +74,56 @@ class ClientStore:
     def _table(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def manifest(self, name: str) -> dict[str, str]:
-        """The newest published mapping of slice key -> generation (empty when never written)."""
+    def _manifest_doc(self, name: str) -> dict:
         names = [n for n in self.fs.list_names(f"{self._table(name)}/manifest") if n.endswith(".json")]
         if not names:
-            return {}
-        return json.loads(self.fs.read_text(f"{self._table(name)}/manifest/{names[-1]}"))["slices"]
-
-    def read(self, name: str, schema: StructType, manifest: dict[str, str] | None = None) -> DataFrame:
-        """The table as of the newest manifest (or a given one), the slice key as a column."""
-        slices = self.manifest(name) if manifest is None else manifest
-        full = StructType([f for f in schema.fields if f.name != self.partition]
+            return {"slices": {}, "schema": None}
+        return json.loads(self.fs.read_text(f"{self._table(name)}/manifest/{names[-1]}"))
+
+    def manifest(self, name: str) -> dict:
+        """The newest published manifest: ``{"slices": {key: generation}, "schema": json}``."""
+        return self._manifest_doc(name)
+
+    def read(self, name: str, manifest: dict | None = None) -> DataFrame:
+        """The table as of the newest manifest (or a given one), with the slice key as a column."""
+        doc = self.manifest(name) if manifest is None else manifest
+        if doc.get("schema") is None:
+            raise LookupError(f"table {name} has never been written")
+        schema = StructType.fromJson(json.loads(doc["schema"]))
+        slices = doc["slices"]
+        part = StructType([f for f in schema.fields if f.name != self.partition]
                           + [StructField(self.partition, LongType(), True)])
         if not slices:
-            return self.spark.createDataFrame([], full)
+            return self.spark.createDataFrame([], schema)
         base = f"{self._table(name)}/data"
         paths = [f"{base}/gen={g}/{self.partition}={k}" for k, g in sorted(slices.items())]
-        return (self.spark.read.schema(full).option("basePath", base).parquet(*paths)
-                .select(*full.fieldNames()))
+        return (self.spark.read.schema(part).option("basePath", base).parquet(*paths)
+                .select(*schema.fieldNames()))
 
-    def replace(self, name: str, rows: DataFrame, keys: list[int] | None) -> dict[str, str]:
+    def replace(self, name: str, rows: DataFrame, keys: list[int] | None, base: dict | None = None) -> dict:
         """Replace the slices ``keys`` (every slice when None) by ``rows``; returns the new manifest.
 
-        Slices in ``rows`` outside ``keys`` are written too. A key without rows is cleared.
+        Slices of ``rows`` outside ``keys`` are written too; a key without rows is cleared.
+        ``base`` is the manifest the replacement applies to (the newest one by default).
         """
         token = new_token()
         out = f"{self._table(name)}/data/gen={token}"
         rows.write.partitionBy(self.partition).parquet(out)
         written = [n.split("=", 1)[1] for n in self.fs.list_names(out, dirs_only=True)
                    if n.startswith(f"{self.partition}=")]
-        current = {} if keys is None else {k: g for k, g in self.manifest(name).items()
-                                           if k not in {str(x) for x in keys}}
-        current.update({k: token for k in written})
-        self.fs.publish_text(f"{self._table(name)}/manifest/{token}.json",
-                             json.dumps({"slices": current}, sort_keys=True))
-        return current
+        prior = (self.manifest(name) if base is None else base)["slices"]
+        dropped = None if keys is None else {str(x) for x in keys}
+        slices = {} if dropped is None else {k: g for k, g in prior.items() if k not in dropped}
+        slices.update({k: token for k in written})
+        doc = {"slices": slices, "schema": rows.schema.json()}
+        self.fs.publish_text(f"{self._table(name)}/manifest/{token}.json", json.dumps(doc, sort_keys=True))
+        return doc
+
+    def slice_rows(self, name: str, key: int | None = None) -> DataFrame:
+        """Row counts per slice key (or of one key) in the current table."""
+        from pyspark.sql import functions as F
+
+        df = self.read(name)
+        if key is not None:
+            df = df.where(F.col(self.partition) == F.lit(key))
+        return df.groupBy(self.partition).agg(F.count(F.lit(1)).alias("rows"))
