@@ -385,7 +385,8 @@ def copy_sheets_to_text(spark: SparkSession, folder: str) -> DataFrame:
     # The published files hold exactly these lines, one folder per workbook.
     return (spark.read.text(current_export(spark, out))
             .select("workbook", F.col("value").alias("line"))
-            .join(S.sheet_lines(rows), ["workbook", "line"]))
+            .join(S.sheet_lines(rows), ["workbook", "line"])
+            .select("workbook", "sheet_row", "line"))
 
 
 def export_minutes_delimited(spark: SparkSession, folder: str) -> DataFrame:

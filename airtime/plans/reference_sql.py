@@ -15,12 +15,18 @@ _DIR = Path(__file__).with_name("sql")
 
 
 def reference_sql() -> dict[str, str]:
-    """Query name -> DuckDB SQL text, read from the ``sql`` folder beside this module."""
-    common = (_DIR / "common.sql").read_text()
+    """Query name -> DuckDB SQL text, read from the ``sql`` folder beside this module.
+
+    Files whose name starts with ``_`` hold shared common table expressions; a line
+    ``-- @name`` in a statement is replaced by the file ``_name.sql``.
+    """
+    fragments = {f.stem[1:]: f.read_text() for f in _DIR.glob("_*.sql")}
     out = {}
     for f in sorted(_DIR.glob("*.sql")):
-        if f.stem == "common":
+        if f.stem.startswith("_"):
             continue
         body = f.read_text()
-        out[f.stem] = body.replace("-- @common", common) if "-- @common" in body else body
+        for name, text in fragments.items():
+            body = body.replace(f"-- @{name}\n", text.rstrip() + "\n")
+        out[f.stem] = body
     return out
