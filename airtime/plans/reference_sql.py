@@ -20,13 +20,12 @@ def reference_sql() -> dict[str, str]:
     Files whose name starts with ``_`` hold shared common table expressions; a line
     ``-- @name`` in a statement is replaced by the file ``_name.sql``.
     """
-    fragments = {f.stem[1:]: f.read_text() for f in _DIR.glob("_*.sql")}
-    out = {}
-    for f in sorted(_DIR.glob("*.sql")):
-        if f.stem.startswith("_"):
-            continue
-        body = f.read_text()
-        for name, text in fragments.items():
-            body = body.replace(f"-- @{name}\n", text.rstrip() + "\n")
-        out[f.stem] = body
-    return out
+    return {f.stem: expand_fragments(f.read_text()) for f in sorted(_DIR.glob("*.sql"))
+            if not f.stem.startswith("_")}
+
+
+def expand_fragments(body: str) -> str:
+    """Replace each ``-- @name`` line by the shared fragment ``_name.sql``."""
+    for f in _DIR.glob("_*.sql"):
+        body = body.replace(f"-- @{f.stem[1:]}\n", f.read_text().rstrip() + "\n")
+    return body
