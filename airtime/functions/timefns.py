@@ -12,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH_DATE = F.lit("1970-01-01").cast("date")
+
+
+def _epoch_date() -> Column:
+    return F.lit("1970-01-01").cast("date")
 
 
 def _c(c: Column | str) -> Column:
@@ -38,7 +41,7 @@ def minute_of_day(ts: Column | str) -> Column:
 def epoch_seconds(ts: Column | str) -> Column:
     """Whole seconds since 1970-01-01 00:00:00, the fraction dropped (long)."""
     t = _c(ts)
-    days = F.datediff(date_of(t), EPOCH_DATE).cast("long")
+    days = F.datediff(date_of(t), _epoch_date()).cast("long")
     return (days * 86400 + F.hour(t).cast("long") * 3600
             + F.minute(t).cast("long") * 60 + F.second(t).cast("long"))
 
@@ -46,7 +49,7 @@ def epoch_seconds(ts: Column | str) -> Column:
 def epoch_micros(ts: Column | str) -> Column:
     """Microseconds since 1970-01-01 00:00:00, fractions kept (long)."""
     t = _c(ts)
-    days = F.datediff(date_of(t), EPOCH_DATE).cast("long")
+    days = F.datediff(date_of(t), _epoch_date()).cast("long")
     frac_us = (F.extract(F.lit("SECOND"), t) * 1000000).cast("long")
     return (days * 86400 + F.hour(t).cast("long") * 3600
             + F.minute(t).cast("long") * 60) * 1000000 + frac_us
@@ -99,7 +102,7 @@ def from_epoch_micros(us: Column) -> Column:
     """Inverse of :func:`epoch_micros`."""
     days = F.floor(us / 86400000000).cast("int")
     rest = (us - days.cast("long") * 86400000000).cast("decimal(20,0)") / 1000000
-    return F.date_add(EPOCH_DATE, days).cast("timestamp_ntz") + F.make_dt_interval(
+    return F.date_add(_epoch_date(), days).cast("timestamp_ntz") + F.make_dt_interval(
         F.lit(0), F.lit(0), F.lit(0), rest.cast("decimal(18,6)"))
 
 
