@@ -399,3 +399,17 @@ def export_minutes_delimited(spark: SparkSession, folder: str) -> DataFrame:
     out = scratch_dir(spark, "minutes-text")
     publish_delimited(spark, minutes, out, columns=MINUTE_COLUMNS)
     return spark.read.text(current_export(spark, out)).withColumnRenamed("value", "line")
+
+
+# Estimates -----------------------------------------------------------------------------------
+
+def audience_gap_imputation(spark: SparkSession, folder: str) -> DataFrame:
+    from airtime.operators.forecast import impute_audience_gaps
+
+    return impute_audience_gaps(_src(spark, folder).audience)
+
+
+def audience_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    from airtime.operators.forecast import forecast_next_day
+
+    return forecast_next_day(_src(spark, folder).audience)
