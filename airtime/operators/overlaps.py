@@ -26,12 +26,17 @@ def _winner_order(seconds: str = "detection_seconds", with_client: bool = True):
 
 def keep_winners(rows: DataFrame, keys: list[str], seconds: str = "detection_seconds",
                  with_client: bool = True) -> DataFrame:
-    """Keep the best row of each group of ``keys``; rows without a minute are left alone."""
-    w = Window.partitionBy(*keys).orderBy(*_winner_order(seconds, with_client))
-    timed = rows.where(F.col("event_datetime").isNotNull())
-    untimed = rows.where(F.col("event_datetime").isNull())
-    best = timed.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-    return best.unionByName(untimed)
+    """Keep the best row of each group of ``keys``; rows without a minute are left alone.
+
+    A row without a minute gets a group of its own (its hit id and bounds join the window
+    key), so one window pass handles both kinds of row and the input is read once.
+    """
+    solo = F.when(F.col("event_datetime").isNull(),
+                  F.struct(F.col("client_hit_id"), F.col("local_start"), F.col("local_stop")))
+    w = Window.partitionBy(*keys, "_solo").orderBy(*_winner_order(seconds, with_client))
+    return (rows.withColumn("_solo", solo)
+            .withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+            .drop("_rn", "_solo"))
 
 
 def resolve_overlaps(rows: DataFrame, scope: str = "global") -> DataFrame:
