@@ -66,45 +66,37 @@ def resolve_overlaps_by_country(rows: DataFrame) -> DataFrame:
     return drop_boundary_minutes(best)
 
 
-def _ranked(rows: DataFrame) -> DataFrame:
-    w = Window.partitionBy(*GROUP_KEYS).orderBy(*_winner_order())
-    return (rows.where(F.col("event_datetime").isNotNull())
-            .select(*GROUP_KEYS, "client_id", "client_hit_id", "detection_seconds")
-            .withColumn("_rn", F.row_number().over(w)))
+def _per_group_client(rows: DataFrame) -> DataFrame:
+    """Rows per group and client, with the client's best row; one pass with partial aggregation.
 
+    The best row is the smallest (-seconds, client id, hit id), so the smallest of these
+    over a group's clients is the group's winner. A group has at most one row per client
+    here, so the windows over this result stay small however hot the channel-minute is.
+    """
+    best = F.min(F.struct((-F.col("detection_seconds")).alias("neg"), F.col("client_id").alias("c"),
+                          F.col("client_hit_id").alias("h")))
+    per = (rows.where(F.col("event_datetime").isNotNull())
+           .groupBy(*GROUP_KEYS, "client_id").agg(F.count(F.lit(1)).alias("_n"), best.alias("_best")))
+    w = Window.partitionBy(*GROUP_KEYS)
+    return (per.withColumn("_winner", F.min("_best").over(w))
+            .withColumn("_rows", F.sum("_n").over(w))
+            .withColumn("_clients", F.count(F.lit(1)).over(w)))
 
-def overlap_conflicts(rows: DataFrame) -> DataFrame:
-    """Groups claimed by two or more rows, with their size and the winning detection.
 
-    Group sizes come from an aggregation (partial counts before the shuffle); the winner
-    from the group-limited window; the two meet in a join on the group keys.
-    """
-    sizes = (rows.where(F.col("event_datetime").isNotNull()).groupBy(*GROUP_KEYS)
-             .agg(F.count(F.lit(1)).alias("competing_rows"),
-                  F.countDistinct("client_id").alias("competing_clients"))
-             .where(F.col("competing_rows") >= 2))
-    winners = (_ranked(rows).where(F.col("_rn") == 1)
-               .select(*GROUP_KEYS, F.col("client_id").alias("winner_client_id"),
-                       F.col("client_hit_id").alias("winner_client_hit_id")))
-    return (sizes.join(winners, [sizes[k].eqNullSafe(winners[k]) for k in GROUP_KEYS])
-            .select(*[sizes[k] for k in GROUP_KEYS], "competing_rows", "competing_clients",
-                    "winner_client_id", "winner_client_hit_id"))
+def overlap_conflicts(rows: DataFrame) -> DataFrame:
+    """Groups claimed by two or more rows, with their size and the winning detection."""
+    per = _per_group_client(rows)
+    return (per.where((F.col("_rows") >= 2) & (F.col("client_id") == F.col("_winner.c")))
+            .select(*GROUP_KEYS, F.col("_rows").cast("long").alias("competing_rows"),
+                    F.col("_clients").cast("long").alias("competing_clients"),
+                    F.col("_winner.c").alias("winner_client_id"), F.col("_winner.h").alias("winner_client_hit_id")))
 
 
 def cross_client_evictions(rows: DataFrame) -> DataFrame:
-    """Rows each client loses to each other client's winners.
-
-    Rows are first counted per group and client (partial aggregation), then joined to the
-    one winner per group, so no group is ever gathered whole.
-    """
-    timed = rows.where(F.col("event_datetime").isNotNull())
-    per_client = timed.groupBy(*GROUP_KEYS, "client_id").agg(F.count(F.lit(1)).alias("_n"))
-    winners = (_ranked(rows).where(F.col("_rn") == 1)
-               .select(*GROUP_KEYS, F.col("client_id").alias("winner_client_id")))
-    cond = [per_client[k].eqNullSafe(winners[k]) for k in GROUP_KEYS]
-    return (per_client.join(winners, cond)
-            .where(F.col("winner_client_id") != F.col("client_id"))
-            .groupBy("winner_client_id", F.col("client_id").alias("evicted_client_id"))
+    """Rows each client loses to each other client's winners."""
+    per = _per_group_client(rows)
+    return (per.where(F.col("client_id") != F.col("_winner.c"))
+            .groupBy(F.col("_winner.c").alias("winner_client_id"), F.col("client_id").alias("evicted_client_id"))
             .agg(F.sum("_n").cast("long").alias("minutes")))
 
 
