@@ -84,13 +84,19 @@ class ClientStore:
         """The newest published manifest: ``{"slices": {key: generation}, "schema": json}``."""
         return self._manifest_doc(name)
 
-    def read(self, name: str, manifest: dict | None = None) -> DataFrame:
-        """The table as of the newest manifest (or a given one), with the slice key as a column."""
+    def read(self, name: str, manifest: dict | None = None, keys: list[int] | None = None) -> DataFrame:
+        """The table as of the newest manifest (or a given one), with the slice key as a column.
+
+        With ``keys`` only those slices are read.
+        """
         doc = self.manifest(name) if manifest is None else manifest
         if doc.get("schema") is None:
             raise LookupError(f"table {name} has never been written")
         schema = StructType.fromJson(json.loads(doc["schema"]))
         slices = doc["slices"]
+        if keys is not None:
+            wanted = {str(k) for k in keys}
+            slices = {k: g for k, g in slices.items() if k in wanted}
         part = StructType([f for f in schema.fields if f.name != self.partition]
                           + [StructField(self.partition, LongType(), True)])
         if not slices:
