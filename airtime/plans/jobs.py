@@ -20,7 +20,7 @@ from airtime.operators import overlaps as O
 from airtime.operators import quality as Q
 from airtime.operators import reports as R
 from airtime.operators import sheets as S
-from airtime.plans.pipeline import (DEFAULT_CLIENT, DEFAULT_LOADED_AT, OTHER_CLIENT, detections, minute_rows,
+from airtime.plans.stages import (DEFAULT_CLIENT, DEFAULT_LOADED_AT, OTHER_CLIENT, detections, minute_rows,
                                     minutes_for, report_channels, reports)
 from airtime.sources.tables import Sources
 

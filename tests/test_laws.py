@@ -10,7 +10,7 @@ from airtime.operators.audience import map_names
 from airtime.operators.hits import hit_latest_version
 from airtime.operators.overlaps import GROUP_KEYS, resolve_overlaps
 from airtime.operators.sheets import ingest_audience_sheets
-from airtime.plans.pipeline import DEFAULT_CLIENT, OTHER_CLIENT, minute_rows, minutes_for, reports
+from airtime.plans.stages import DEFAULT_CLIENT, OTHER_CLIENT, minute_rows, minutes_for, reports
 from airtime.sources.tables import Sources
 
 
