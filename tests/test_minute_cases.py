@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from airtime.operators.audience import attach_audience
 from airtime.operators.overlaps import minute_model
@@ -88,3 +89,36 @@ def test_more_seconds_win_across_clients(spark):
     hits = [detection(1, at(0, 10, 0, 0), at(0, 10, 0, 20), client=1),
             detection(2, at(0, 10, 0, 10), at(0, 10, 0, 50), client=2)]
     assert run(spark, hits, True) == [(2, at(0, 10, 0, 0), 40)]
+
+
+def _raw_sources(spark):
+    # Audience for 10:00-10:05 of day D only, under a territory and channel spelled differently.
+    minutes = [("KRAAL ", "ch", at(0, 10, m, 0), D, Decimal("50.0000"), None, None) for m in range(6)]
+    empty = spark.createDataFrame([], SOURCE_SCHEMAS["country_mapping"])
+    return Sources(spark, None, audience=spark.createDataFrame(minutes, SOURCE_SCHEMAS["audience"]),
+                   country_mapping=empty,
+                   channel_mapping=spark.createDataFrame([], SOURCE_SCHEMAS["channel_mapping"]))
+
+
+def _raw_detections(spark):
+    rows = [detection(1, at(0, 10, 0, 20), at(0, 10, 2, 10)), detection(2, at(1, 9, 0, 0), at(1, 9, 1, 30))]
+    return spark.createDataFrame(rows, DET_SCHEMA).withColumn("country", F.lit("Kraal"))
+
+
+def test_interval_join_keeps_unmatched_detections_once(spark):
+    from airtime.operators.audience import attach_audience_range
+
+    got = sorted((r.client_hit_id, r.event_datetime, r.viewer_seconds, r.viewer_seconds_with_audience)
+                 for r in attach_audience_range(_raw_detections(spark), _raw_sources(spark)).collect())
+    assert got == [(1, at(0, 10, 0, 0), 40, 40), (1, at(0, 10, 1, 0), 60, 60), (1, at(0, 10, 2, 0), 10, 10),
+                   (2, None, 90, None)]
+
+
+def test_filled_minutes_use_the_spine_without_audience(spark):
+    from airtime.operators.audience import attach_audience_filled
+
+    got = sorted((r.client_hit_id, r.event_datetime, r.detection_seconds, r.average_audience)
+                 for r in attach_audience_filled(_raw_detections(spark), _raw_sources(spark)).collect())
+    assert got == [(1, at(0, 10, 0, 0), 40, Decimal("50.0000")), (1, at(0, 10, 1, 0), 60, Decimal("50.0000")),
+                   (1, at(0, 10, 2, 0), 10, Decimal("50.0000")), (2, at(1, 9, 0, 0), 60, None),
+                   (2, at(1, 9, 1, 0), 30, None)]
