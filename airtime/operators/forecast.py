@@ -96,7 +96,11 @@ def impute_audience_gaps(audience: DataFrame, max_gap: int = 30) -> DataFrame:
     estimate (the blend, never below 0), method ('blend', or 'channel_level' when the
     others are missing), and train_mae: the blend's mean absolute error on delivered minutes.
     """
-    est = _estimates(_grid(delivered_minutes(audience)), max_gap).cache()
+    from airtime.session import checkpoint_root
+
+    checkpoint_root(audience.sparkSession)
+    # Materialised once in the shared checkpoint folder: the fit and the scoring both read it.
+    est = _estimates(_grid(delivered_minutes(audience)), max_gap).checkpoint(eager=True)
     w = fit_blend(est)
     blend = (F.lit(w[0]) + F.lit(w[1]) * F.coalesce(F.col("neighbour"), F.col("same_slot"))
              + F.lit(w[2]) * F.col("same_slot") + F.lit(w[3]) * F.col("channel_level"))
