@@ -29,6 +29,7 @@ class SheetState:
         parsed = parse_audience_sheet(rows)
         bad = (parsed.where(~is_valid_row()).select("workbook", "sheet_row", "modified_utc")
                .withColumn("bucket", F.pmod(F.xxhash64("workbook"), F.lit(QUARANTINE_BUCKETS))))
+        # At most QUARANTINE_BUCKETS ids, and the calendar days of one batch, reach the driver.
         bad_buckets = [r["bucket"] for r in bad.select("bucket").distinct().collect()]
         if bad_buckets:
             prior = self.bad.read("quarantine").where(F.col("bucket").isin(bad_buckets)) \

@@ -3,7 +3,6 @@
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from airtime.functions.labels import flag_live, flag_prime, normalize_medal
 from airtime.operators.reports import report_level
@@ -79,4 +78,3 @@ def test_pivot_keeps_text_order(spark):
     fields = spark.createDataFrame([(3, "Events "), (10, "language")], "metadata_field_id long, field_name string")
     got = {r.asset_id: (r.events, r.sports) for r in pivot_attributes(values, fields).collect()}
     assert got == {1: ("Heat 9", None), 2: (None, None)}
-    assert F is not None
