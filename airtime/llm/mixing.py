@@ -16,7 +16,7 @@ from airtime.llm.common import stored
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)
 #: Documents of a source that one task sorts.
-RANGE_ROWS = 50_000
+RANGE_ROWS = 2_000
 
 
 def count_words(text: str | Column) -> Column:
