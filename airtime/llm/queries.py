@@ -32,8 +32,8 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from four fifths of the labels; ``held_out`` marks the rest."""
     docs = table(spark, folder, "documents").select("doc_id", "text").withColumn("held_out", is_held_out("doc_id", 5, 0))
-    labelled = docs.where(~F.col("held_out")).join(table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id")
-    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(labelled), out="t")
+    labels = table(spark, folder, "labels").where(~is_held_out("doc_id", 5, 0))
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels), out="t")
     return scored.select("doc_id", "held_out", F.col("t.score").alias("score"), (F.col("t.score") >= 0.5).cast("int").alias("predicted"),
                          F.size("t.sentences").alias("n_offending_sentences"))
 

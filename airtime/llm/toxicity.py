@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from airtime.llm.common import LETTERS_AND_DIGITS, hashed, sample_per_label, utf8
 
-FEATURE_BITS = 18
 #: Labelled documents per class that the model is fitted on.
 TRAINING_DOCS = 3_000
 _SENTENCES = bytes(10 if b in b".!?\n" else LETTERS_AND_DIGITS[b] for b in range(256))
@@ -30,18 +29,34 @@ def sentence_words(text: bytes) -> tuple[np.ndarray, np.ndarray, list[int]]:
             starts.append(len(words))
             pieces.append(piece)
             words += own
-    return (hashed(words) >> np.uint64(64 - FEATURE_BITS)).astype(np.int32), np.array(starts, np.int64), pieces
+    return hashed(words), np.array(starts, np.int64), pieces
+
+
+def _distinct(sentences: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each word once per sentence."""
+    order = np.lexsort((words, sentences))
+    sentences, words = sentences[order], words[order]
+    first = np.ones(len(words), bool)
+    first[1:] = (sentences[1:] != sentences[:-1]) | (words[1:] != words[:-1])
+    return sentences[first], words[first]
 
 
 @dataclass
 class SentenceModel:
-    """A weight per hashed word and a bias; a sentence's logit is their sum."""
+    """Weights of the hashed words that matter (sorted by hash) and a bias; a sentence's logit is their sum."""
 
+    words: np.ndarray
     weights: np.ndarray
     bias: float
 
     def logits(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(self.weights[words], starts) + self.bias if len(starts) else np.empty(0)
+        out = np.full(len(starts), self.bias)
+        if len(self.words) and len(words):
+            place = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+            known = np.flatnonzero(self.words[place] == words)
+            sentences, places = _distinct(np.searchsorted(starts, known, "right") - 1, place[known])
+            np.add.at(out, sentences, self.weights[places])
+        return out
 
 
 def noisy_or(logits: np.ndarray) -> float:
@@ -49,12 +64,15 @@ def noisy_or(logits: np.ndarray) -> float:
     return float(-np.expm1(-np.logaddexp(0, logits).sum()))
 
 
-def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic", docs_per_class: int = TRAINING_DOCS,
-                 steps: int = 150, rate: float = 0.1, shrink: float = 2e-5) -> SentenceModel:
-    """Fit sentence scores to document labels (0 or 1); rows without text or label are ignored.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                 label: str = "toxic", docs_per_class: int = TRAINING_DOCS, least_docs: int = 10,
+                 steps: int = 300, rate: float = 0.1, sparsity: float = 1e-4) -> SentenceModel:
+    """Fit sentence scores to document labels (0 or 1); documents without text or label are ignored.
 
     The fit runs on the driver over a sample of about ``docs_per_class`` whole documents of each class, as
-    hashed words. Words found in fewer than three of them keep weight 0.
+    hashed words. Words found in fewer than ``least_docs`` of them are not used, and an absolute penalty
+    (``sparsity``) removes those that do not help. The labels are sampled before they meet
+    the documents, so the broadcast side has two times ``docs_per_class`` rows at most.
     """
     @F.arrow_udf("struct<words:binary,starts:binary>")
     def features(texts: pa.Array) -> pa.Array:
@@ -62,36 +80,46 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic",
         return pa.StructArray.from_arrays([pa.array([x[0].tobytes() for x in found], pa.binary()),
                                            pa.array([x[1].tobytes() for x in found], pa.binary())], ["words", "starts"])
 
-    known = labelled.where(F.col(text).isNotNull() & F.col(label).isin(0, 1)).select(
-        F.col(label).alias("label"), F.col(text).alias("text"))
-    rows = sample_per_label(known, "label", docs_per_class).select("label", features("text").alias("f")).select("label", "f.*").collect()
-    rows = [(r["label"], np.frombuffer(r["words"], np.int32), np.frombuffer(r["starts"], np.int64)) for r in rows if r["words"]]
-    model = SentenceModel(np.zeros(1 << FEATURE_BITS, np.float32), -8.0)
+    known = labels.where(F.col(label).isin(0, 1)).select(F.col(doc_id).alias("_doc"), F.col(label).alias("label"))
+    chosen = F.broadcast(sample_per_label(known, "label", docs_per_class))
+    rows = (docs.join(chosen, docs[doc_id] == F.col("_doc")).where(F.col(text).isNotNull())
+            .select("label", features(F.col(text)).alias("f")).select("label", "f.*").collect())
+    return _fit([(r["label"], np.frombuffer(r["words"], np.uint64), np.frombuffer(r["starts"], np.int64)) for r in rows
+                 if r["words"]], least_docs, steps, rate, sparsity)
+
+
+def _fit(rows: list[tuple[int, np.ndarray, np.ndarray]], least_docs: int, steps: int, rate: float,
+         sparsity: float) -> SentenceModel:
+    """Minimise the class-balanced log loss of the noisy-or by adaptive gradient steps."""
     if len({r[0] for r in rows}) < 2:
-        return model
+        return SentenceModel(np.empty(0, np.uint64), np.empty(0), -8.0)
     labels = np.array([r[0] for r in rows], float)
-    seen = np.bincount(np.concatenate([np.unique(r[1]) for r in rows]), minlength=1 << FEATURE_BITS)
+    vocabulary, found = np.unique(np.concatenate([np.unique(r[1]) for r in rows]), return_counts=True)
+    vocabulary = vocabulary[found >= least_docs]
+    sentences = np.array([len(r[2]) for r in rows])
+    document_of, first = np.repeat(np.arange(len(rows)), sentences), np.cumsum([0, *sentences[:-1]])
+    sentence_of = np.repeat(np.arange(len(document_of)), np.concatenate([np.diff(np.append(r[2], len(r[1]))) for r in rows]))
     words = np.concatenate([r[1] for r in rows])
-    offsets = np.cumsum([0, *(len(r[1]) for r in rows)])
-    starts = np.concatenate([r[2] + at for r, at in zip(rows, offsets)])
-    documents = np.cumsum([0, *(len(r[2]) for r in rows[:-1])])
-    sentence_of = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(words))))
-    document_of = np.repeat(np.arange(len(rows)), [len(r[2]) for r in rows])
+    known = np.isin(words, vocabulary)
+    sentence_of, words = _distinct(sentence_of[known], np.searchsorted(vocabulary, words[known]))
     balance = np.where(labels == 1, 0.5 / labels.mean(), 0.5 / (1 - labels.mean())) / len(rows)
 
-    weights, bias = np.zeros(1 << FEATURE_BITS), -6.0
-    momentum, scale = np.zeros(len(weights) + 1), np.zeros(len(weights) + 1)
+    weights, bias = np.zeros(len(vocabulary)), -6.0
+    momentum, scale = np.zeros(len(vocabulary) + 1), np.zeros(len(vocabulary) + 1)
     for step in range(1, steps + 1):
-        logits = np.add.reduceat(weights[words], starts) + bias
-        total = np.add.reduceat(np.logaddexp(0, logits), documents)
+        logits = np.bincount(sentence_of, weights[words], len(document_of)) + bias
+        total = np.add.reduceat(np.logaddexp(0, logits), first)
         pull = np.where(labels == 1, -1 / np.expm1(np.clip(total, 1e-6, 500)), 1.0) * balance
         slope = pull[document_of] / (1 + np.exp(-np.clip(logits, -500, 500)))
-        gradient = np.append(np.bincount(words, slope[sentence_of], len(weights)) * (seen > 2) + shrink * weights, slope.sum())
+        gradient = np.append(np.bincount(words, slope[sentence_of], len(weights)), slope.sum())
         momentum = 0.9 * momentum + 0.1 * gradient
         scale = 0.99 * scale + 0.01 * gradient ** 2
-        move = rate * momentum / (1 - 0.9 ** step) / (np.sqrt(scale / (1 - 0.99 ** step)) + 1e-8)
+        pace = rate / (np.sqrt(scale / (1 - 0.99 ** step)) + 1e-6)
+        move = pace * momentum / (1 - 0.9 ** step)
         weights, bias = weights - move[:-1], bias - move[-1]
-    return SentenceModel(weights.astype(np.float32), float(bias))
+        weights = np.sign(weights) * np.maximum(0, np.abs(weights) - sparsity * pace[:-1])
+    used = weights != 0
+    return SentenceModel(vocabulary[used], weights[used], float(bias))
 
 
 def score_toxicity(docs: DataFrame, model: SentenceModel, text: str = "text", out: str = "toxicity",
