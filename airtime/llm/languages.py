@@ -132,4 +132,5 @@ def identify_language(docs: DataFrame, filters: LanguageFilters, text: str = "te
         return pa.StructArray.from_arrays([pa.array([x[0] for x in found], pa.string()),
                                            pa.array([x[1] for x in found], pa.float64())], ["lang", "score"])
 
-    return docs.withColumn(out, identify(F.col(text)))
+    # A filter on the result would otherwise run the function a second time.
+    return docs.withColumn(out, identify.asNondeterministic()(F.col(text)))

@@ -82,8 +82,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", tex
 
     known = labels.where(F.col(label).isin(0, 1)).select(F.col(doc_id).alias("_doc"), F.col(label).alias("label"))
     chosen = F.broadcast(sample_per_label(known, "label", docs_per_class))
-    rows = (docs.join(chosen, docs[doc_id] == F.col("_doc")).where(F.col(text).isNotNull())
-            .select("label", features(F.col(text)).alias("f")).select("label", "f.*").collect())
+    texts = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("text")).where("text is not null")
+    rows = (texts.join(chosen, F.col("_id") == F.col("_doc")).select("label", features("text").alias("f")).select("label", "f.*").collect())
     return _fit([(r["label"], np.frombuffer(r["words"], np.uint64), np.frombuffer(r["starts"], np.int64)) for r in rows
                  if r["words"]], least_docs, steps, rate, sparsity)
 
