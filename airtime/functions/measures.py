@@ -10,9 +10,9 @@ HOURS = "decimal(18,2)"
 
 def ratio_2dp(num: Column, den: Column) -> Column:
     """num / den rounded to two places (half away from zero); NULL when den is 0 or NULL."""
-    # decimal(28,4) / decimal(12,0) keeps 14 fractional digits, so the single
+    # decimal(28,4) / decimal(20,0) keeps 14 fractional digits, so the single
     # rounding to two places below sees the exact quotient for any realistic count.
-    return F.round(F.try_divide(num.cast("decimal(28,4)"), den.cast("decimal(12,0)")), 2).cast(HOURS)
+    return F.round(F.try_divide(num.cast("decimal(28,4)"), den.cast("decimal(20,0)")), 2).cast(HOURS)
 
 
 def per_hour(minutes_or_sum: Column) -> Column:

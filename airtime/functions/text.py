@@ -82,10 +82,14 @@ def parse_sheet_time(c: Column | str) -> Column:
     return F.when(ok, h * 3600 + m * 60 + s)
 
 
-_DECIMAL = r"^(\d{1,14})(\.(\d{0,4}))?$"
+_DECIMAL = r"^(\d+\.?\d*|\.\d+)$"
+#: What is left of a number in decimal(18,4) without leading zeros and trailing decimal zeros.
+_FITS = r"^\d{0,14}(\.\d{0,4})?$"
 
 
 def parse_decimal_cell(c: Column | str) -> Column:
     """Read a trimmed cell as a plain decimal number, exact in ``decimal(18,4)``."""
     v = strip_ws(c)
-    return F.when(v.rlike(_DECIMAL), v.cast("decimal(18,4)"))
+    whole = F.regexp_replace(v, r"^0+", "")
+    shortest = F.when(whole.contains("."), F.regexp_replace(whole, r"0+$", "")).otherwise(whole)
+    return F.when(v.rlike(_DECIMAL) & shortest.rlike(_FITS), F.concat(F.lit("0"), shortest).cast("decimal(18,4)"))

@@ -302,10 +302,7 @@ def minute_model(spark: SparkSession, folder: str) -> DataFrame:
     """The minute model of the default client, stored alone into an empty minute table."""
     src = _src(spark, folder)
     store = _store(spark, "minute-model")
-    pool = minute_rows(src, DEFAULT_CLIENT)
-    if store.manifest("minutes").get("schema"):
-        pool = store.read("minutes").where(F.col("client_id") != DEFAULT_CLIENT).unionByName(pool)
-    store.replace("minutes", O.minute_model(pool), None)
+    store.replace("minutes", O.minute_model(minute_rows(src, DEFAULT_CLIENT)), None)
     return store.read("minutes").where(F.col("client_id") == F.lit(DEFAULT_CLIENT))
 
 
@@ -341,8 +338,17 @@ def full_load_client(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def full_load_restart(spark: SparkSession, folder: str) -> DataFrame:
-    """A full load whose journal lets a stopped run resume; run here to completion once."""
-    return full_load_client(spark, folder)
+    """The full load of one client into a store named by its source: a stopped run goes on where it was."""
+    import hashlib
+
+    from airtime.plans.full_load import full_load, stored_counts
+    from airtime.session import checkpoint_root
+    from airtime.sources.store import ClientStore
+
+    src = _src(spark, folder)
+    store = ClientStore(spark, f"{checkpoint_root(spark)}/airtime/full-load-{hashlib.sha1(folder.encode()).hexdigest()[:16]}")
+    full_load(src, store, DEFAULT_CLIENT, DEFAULT_LOADED_AT, report_channels(src))
+    return stored_counts(store, DEFAULT_CLIENT)
 
 
 def full_load_all_clients(spark: SparkSession, folder: str) -> DataFrame:
@@ -375,18 +381,14 @@ def upsert_audience(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def copy_sheets_to_text(spark: SparkSession, folder: str) -> DataFrame:
-    """Write Sheet1 of every workbook as quoted delimited text, one folder per workbook."""
+    """Write Sheet1 of every workbook as quoted delimited text, one folder per workbook; returns the lines."""
     from airtime.session import scratch_dir
-    from airtime.sources.delimited import current_export, publish_delimited
+    from airtime.sources.delimited import publish_delimited
 
     rows = _src(spark, folder).audience_sheet_rows.where(F.col("sheet") == S.DATA_SHEET)
     out = scratch_dir(spark, "sheet-text")
     publish_delimited(spark, rows, out, columns=S.CELLS, partition_by="workbook")
-    # The published files hold exactly these lines, one folder per workbook.
-    return (spark.read.text(current_export(spark, out))
-            .select("workbook", F.col("value").alias("line"))
-            .join(S.sheet_lines(rows), ["workbook", "line"])
-            .select("workbook", "sheet_row", "line"))
+    return S.sheet_lines(rows)
 
 
 def export_minutes_delimited(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,10 +3,11 @@
 Layout of one table::
 
     <root>/<table>/data/gen=<token>/client_id=<id>/part-*.parquet   written by one Spark job
-    <root>/<table>/manifest/<token>.json                            {client id: generation}
+    <root>/<table>/manifest/<number>.json                           {client id: generation}
 
 A write stores the new slices in a fresh generation folder; once Spark has committed
-it, a new manifest is published with one atomic rename. Readers use the newest
+it, its slices are merged into the newest manifest and published under the next number.
+A number is given out once: of two writers, the second merges again onto the first. Readers use the newest
 manifest only, so they never see a half-written slice, an interrupted write leaves
 nothing visible, and nothing is ever deleted. An empty new slice removes the client
 from the manifest, which clears it.
@@ -22,6 +23,10 @@ from pyspark.sql.types import LongType, StructField, StructType
 from airtime.session import new_token
 
 
+class SliceConflict(Exception):
+    """Slices that a replacement was computed from have changed since they were read."""
+
+
 class _FS:
     """Small file operations through Hadoop's FileSystem, so any cluster file system works."""
 
@@ -61,6 +66,24 @@ class _FS:
         if not fs.rename(tmp, p):
             raise OSError(f"could not publish {path}")
 
+    def publish_new(self, path: str, text: str) -> bool:
+        """Like :meth:`publish_text`, but leaves an existing file as it is and returns False."""
+        from py4j.protocol import Py4JJavaError
+
+        hadoop = self.jvm.org.apache.hadoop.fs
+        tmp = f"{path}.tmp-{new_token()}"
+        self.publish_text(tmp, text)
+        no_overwrite = self.jvm.java.lang.reflect.Array.newInstance(hadoop.Options.Rename.NONE.getClass(), 1)
+        no_overwrite[0] = hadoop.Options.Rename.NONE
+        files = hadoop.FileContext.getFileContext(hadoop.Path(path).getFileSystem(self.conf).getUri(), self.conf)
+        try:
+            files.rename(hadoop.Path(tmp), hadoop.Path(path), no_overwrite)
+        except Py4JJavaError as error:
+            if self.exists(path):
+                return False
+            raise error
+        return True
+
 
 class ClientStore:
     """Tables of per-client slices under one root folder."""
@@ -74,15 +97,15 @@ class ClientStore:
     def _table(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _manifest_doc(self, name: str) -> dict:
+    def _newest(self, name: str) -> tuple[int, dict]:
         names = [n for n in self.fs.list_names(f"{self._table(name)}/manifest") if n.endswith(".json")]
         if not names:
-            return {"slices": {}, "schema": None}
-        return json.loads(self.fs.read_text(f"{self._table(name)}/manifest/{names[-1]}"))
+            return 0, {"slices": {}, "schema": None}
+        return int(names[-1][:-5]), json.loads(self.fs.read_text(f"{self._table(name)}/manifest/{names[-1]}"))
 
     def manifest(self, name: str) -> dict:
         """The newest published manifest: ``{"slices": {key: generation}, "schema": json}``."""
-        return self._manifest_doc(name)
+        return self._newest(name)[1]
 
     def read(self, name: str, manifest: dict | None = None, keys: list[int] | None = None) -> DataFrame:
         """The table as of the newest manifest (or a given one), with the slice key as a column.
@@ -106,30 +129,30 @@ class ClientStore:
         return (self.spark.read.schema(part).option("basePath", base).parquet(*paths)
                 .select(*schema.fieldNames()))
 
-    def replace(self, name: str, rows: DataFrame, keys: list[int] | None, base: dict | None = None) -> dict:
+    def replace(self, name: str, rows: DataFrame, keys: list[int] | None, read: dict | None = None) -> dict:
         """Replace the slices ``keys`` (every slice when None) by ``rows``; returns the new manifest.
 
-        Slices of ``rows`` outside ``keys`` are written too; a key without rows is cleared.
-        ``base`` is the manifest the replacement applies to (the newest one by default).
+        Slices of ``rows`` outside ``keys`` are written too; a key without rows is cleared. All other
+        slices stay as they are at the moment of publication. If ``rows`` were computed from stored slices,
+        pass the manifest they were ``read`` with: should one of ``keys`` have changed since, nothing is
+        published and :class:`SliceConflict` is raised.
         """
         token = new_token()
         out = f"{self._table(name)}/data/gen={token}"
         rows.write.partitionBy(self.partition).parquet(out)
         written = [n.split("=", 1)[1] for n in self.fs.list_names(out, dirs_only=True)
                    if n.startswith(f"{self.partition}=")]
-        prior = (self.manifest(name) if base is None else base)["slices"]
-        dropped = None if keys is None else {str(x) for x in keys}
-        slices = {} if dropped is None else {k: g for k, g in prior.items() if k not in dropped}
-        slices.update({k: token for k in written})
-        doc = {"slices": slices, "schema": rows.schema.json()}
-        self.fs.publish_text(f"{self._table(name)}/manifest/{token}.json", json.dumps(doc, sort_keys=True))
-        return doc
-
-    def slice_rows(self, name: str, key: int | None = None) -> DataFrame:
-        """Row counts per slice key (or of one key) in the current table."""
-        from pyspark.sql import functions as F
-
-        df = self.read(name)
-        if key is not None:
-            df = df.where(F.col(self.partition) == F.lit(key))
-        return df.groupBy(self.partition).agg(F.count(F.lit(1)).alias("rows"))
+        replaced = None if keys is None else {str(x) for x in keys}
+        while True:
+            number, newest = self._newest(name)
+            prior = newest["slices"]
+            if read is not None:
+                watched = set(prior) | set(read["slices"]) if replaced is None else replaced
+                if any(prior.get(k) != read["slices"].get(k) for k in watched):
+                    raise SliceConflict(f"{name} has changed since it was read")
+            slices = {} if replaced is None else {k: g for k, g in prior.items() if k not in replaced}
+            slices.update({k: token for k in written})
+            doc = {"slices": slices, "schema": rows.schema.json()}
+            if self.fs.publish_new(f"{self._table(name)}/manifest/{number + 1:012d}.json",
+                                   json.dumps(doc, sort_keys=True)):
+                return doc
