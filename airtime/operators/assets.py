@@ -21,7 +21,7 @@ from airtime.sources.tables import Sources
 
 def _named_values(values: DataFrame, fields: DataFrame) -> DataFrame:
     # The field catalogue is a fixed, small table.
-    return values.join(F.broadcast(fields.select("metadata_field_id", "field_name")), "metadata_field_id")
+    return values.join(fields.select("metadata_field_id", "field_name"), "metadata_field_id")
 
 
 def asset_metadata_long(src: Sources, client_id: int) -> DataFrame:

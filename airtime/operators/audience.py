@@ -22,8 +22,8 @@ MEASURES = ["average_audience", "tv_rating", "share", "event_date"]
 
 def _country_keys(country_mapping: DataFrame) -> DataFrame:
     # The market crosswalk is a fixed-size table: broadcasting it is always safe.
-    return F.broadcast(country_mapping.select(
-        text_key("detections_country_name").alias("_mkey"), "mapping_country_name", "audience_country_name"))
+    return country_mapping.select(
+        text_key("detections_country_name").alias("_mkey"), "mapping_country_name", "audience_country_name")
 
 
 def _channel_keys(channel_mapping: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def _channel_keys(channel_mapping: DataFrame) -> DataFrame:
 
 def map_names(src: Sources) -> DataFrame:
     """Reporting and audience names of every channel whose market exists."""
-    m = src.media.join(F.broadcast(src.markets.select("market_id", "market_name")), "market_id")
+    m = src.media.join(src.markets.select("market_id", "market_name"), "market_id")
     return (m.withColumn("_mkey", text_key("market_name")).withColumn("_ckey", text_key("media"))
             .join(_country_keys(src.country_mapping), "_mkey", "left")
             .join(_channel_keys(src.channel_mapping), "_ckey", "left")

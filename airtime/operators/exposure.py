@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airtime.functions.labels import LIVE, PRIME
 from airtime.functions.measures import per_hour
-from airtime.functions.timefns import date_of, epoch_micros, seconds_as_double
+from airtime.functions.timefns import date_of, epoch_micros, floor_minute, seconds_as_double
 
 
 def _with_audience_hours() -> list:
@@ -37,6 +37,23 @@ def daily_channel_exposure(minutes: DataFrame) -> DataFrame:
                     "viewer_hours", "peak_audience", "live_minutes", "prime_minutes"))
 
 
+def event_peak_audience(minutes: DataFrame, detections: DataFrame) -> DataFrame:
+    """The UTC minute in which most people watched each event, over all channels and markets.
+
+    A detection's own UTC offset shifts its minutes; detections without a UTC start are not counted. Of equal
+    peaks, the earliest is returned.
+    """
+    offsets = detections.select("client_hit_id", (epoch_micros("local_start") - epoch_micros("start_utc")).alias("_offset"))
+    shift = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), (F.col("_offset").cast("decimal(20,0)") / 1000000).cast("decimal(18,6)"))
+    event = ("client_id", "sports", "disciplines", "events")
+    return (minutes.where("average_audience is not null").join(offsets.where("_offset is not null"), "client_hit_id")
+            .groupBy(*event, floor_minute(F.col("event_datetime") - shift).alias("utc"))
+            .agg(F.sum("average_audience").alias("total"), F.count(F.lit(1)).alias("channels"))
+            .groupBy(*event).agg(F.max(F.struct("total", (-epoch_micros("utc")).alias("earlier"), "utc", "channels")).alias("peak"))
+            .select(*event, F.col("peak.utc").alias("peak_utc"), F.col("peak.total").cast("decimal(28,4)").alias("peak_audience"),
+                    F.col("peak.channels").alias("channels_at_peak")))
+
+
 def audience_coverage(minutes: DataFrame) -> DataFrame:
     """Share of on-air minutes that have an audience figure, per market, channel and day."""
     return (minutes.groupBy("market_name", "channel", date_of("event_datetime").alias("day"))

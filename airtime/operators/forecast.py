@@ -26,36 +26,38 @@ def delivered_minutes(audience: DataFrame) -> DataFrame:
 
 
 def _grid(minutes: DataFrame) -> DataFrame:
-    """Every minute of every channel-day that has at least one delivered row."""
-    days = minutes.select("territory", "channel", "day").distinct()
+    """Every minute of a channel from its first to its last delivered day."""
+    days = (minutes.groupBy("territory", "channel").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+            .select("territory", "channel", F.explode(F.sequence("first", "last")).alias("day")))
     full = days.select("*", F.explode(F.sequence(F.lit(0), F.lit(1439))).alias("mod"))
     full = full.withColumn("event_datetime", plus_minutes(F.col("day").cast("timestamp_ntz"), F.col("mod")))
     return full.join(minutes.select("territory", "channel", "event_datetime", "aud"),
                      ["territory", "channel", "event_datetime"], "left")
 
 
-def _estimates(grid: DataFrame, max_gap: int = 30) -> DataFrame:
+def _estimates(grid: DataFrame) -> DataFrame:
     """Leave-one-out estimators for every grid minute (a delivered minute never sees itself)."""
     day_w = Window.partitionBy("territory", "channel", "day").orderBy("mod")
     before = day_w.rowsBetween(Window.unboundedPreceding, -1)
-    after = day_w.rowsBetween(1, Window.unboundedFollowing)
+    # Looking back in reverse order: a frame to the end of the day would be recomputed for every row.
+    after = Window.partitionBy("territory", "channel", "day").orderBy(F.desc("mod")).rowsBetween(
+        Window.unboundedPreceding, -1)
     seen = F.when(F.col("aud").isNotNull(), F.col("mod"))
     g = (grid.withColumn("_pa", F.last("aud", ignorenulls=True).over(before))
          .withColumn("_pm", F.last(seen, ignorenulls=True).over(before))
-         .withColumn("_na", F.first("aud", ignorenulls=True).over(after))
-         .withColumn("_nm", F.first(seen, ignorenulls=True).over(after)))
+         .withColumn("_na", F.last("aud", ignorenulls=True).over(after))
+         .withColumn("_nm", F.last(seen, ignorenulls=True).over(after)))
     span = F.col("_nm") - F.col("_pm")
     interp = F.col("_pa") + (F.col("_na") - F.col("_pa")) * (F.col("mod") - F.col("_pm")) / span
-    neighbour = (F.when(F.col("_pa").isNotNull() & F.col("_na").isNotNull() & (span <= 2 * max_gap), interp)
-                 .when(F.col("_pa").isNotNull() & (F.col("mod") - F.col("_pm") <= max_gap), F.col("_pa"))
-                 .when(F.col("_na").isNotNull() & (F.col("_nm") - F.col("mod") <= max_gap), F.col("_na")))
+    neighbour = F.coalesce(interp, F.col("_pa"), F.col("_na"))
+    distance = F.least(F.col("mod") - F.col("_pm"), F.col("_nm") - F.col("mod"))
     slot = (grid.where(F.col("aud").isNotNull()).groupBy("territory", "channel", "mod")
             .agg(F.sum("aud").alias("_ss"), F.count("aud").alias("_sn")))
     level = (grid.where(F.col("aud").isNotNull()).groupBy("territory", "channel")
              .agg(F.sum("aud").alias("_ls"), F.count("aud").alias("_ln")))
     own = F.coalesce(F.col("aud"), F.lit(0.0))
     own_n = F.when(F.col("aud").isNotNull(), 1).otherwise(0)
-    return (g.withColumn("neighbour", neighbour)
+    return (g.withColumn("neighbour", neighbour).withColumn("distance", distance)
             .join(slot, ["territory", "channel", "mod"], "left")
             .join(level, ["territory", "channel"], "left")
             .withColumn("same_slot", F.try_divide(F.col("_ss") - own, F.col("_sn") - own_n))
@@ -63,6 +65,17 @@ def _estimates(grid: DataFrame, max_gap: int = 30) -> DataFrame:
             .drop("_pa", "_pm", "_na", "_nm", "_ss", "_sn", "_ls", "_ln"))
 
 
+def _inputs(half_distance: float = 30.0) -> list:
+    """Blend terms; a missing estimator is stood in for by the next one that has a value.
+
+    Neighbours count in full next to a delivered minute; the part of them that differs from the same slot on
+    other days halves with every ``half_distance`` minutes between.
+    """
+    near, slot, level = (F.col(c) for c in ESTIMATORS)
+    near = F.coalesce(slot + (near - slot) * F.pow(F.lit(0.5), (F.col("distance") - 1) / half_distance), near)
+    return [F.lit(1.0), F.coalesce(near, slot, level), F.coalesce(slot, near, level), F.coalesce(level, slot, near)]
+
+
 def fit_blend(estimates: DataFrame) -> list[float]:
     """Least-squares weights (intercept first) of the estimators, fitted on delivered minutes.
 
@@ -71,9 +84,8 @@ def fit_blend(estimates: DataFrame) -> list[float]:
     """
     import numpy as np
 
-    train = estimates.where(F.col("aud").isNotNull() & F.col("same_slot").isNotNull()
-                            & F.col("channel_level").isNotNull())
-    x = [F.lit(1.0), F.coalesce(F.col("neighbour"), F.col("same_slot")), F.col("same_slot"), F.col("channel_level")]
+    x = _inputs()
+    train = estimates.where(F.col("aud").isNotNull() & x[1].isNotNull())
     sums = [F.sum(a * b).alias(f"x{i}{j}") for i, a in enumerate(x) for j, b in enumerate(x) if j >= i]
     sums += [F.sum(a * F.col("aud")).alias(f"y{i}") for i, a in enumerate(x)]
     row = train.agg(*sums).first()
@@ -89,28 +101,27 @@ def fit_blend(estimates: DataFrame) -> list[float]:
     return [float(w) for w in weights]
 
 
-def impute_audience_gaps(audience: DataFrame, max_gap: int = 30) -> DataFrame:
+def impute_audience_gaps(audience: DataFrame) -> DataFrame:
     """Estimated audience of each missing minute, with the three estimators and the fitted blend.
 
     Columns: territory, channel, event_datetime, neighbour, same_slot, channel_level,
-    estimate (the blend, never below 0), method ('blend', or 'channel_level' when the
-    others are missing), and train_mae: the blend's mean absolute error on delivered minutes.
+    estimate (the blend, never below 0; NULL for a channel without any delivered audience),
+    method ('blend', or 'none' without an estimate), and held_out_mae: the mean absolute error on
+    the fifth of the delivered minutes that the blend was not fitted on.
     """
     from airtime.session import checkpoint_root
 
     checkpoint_root(audience.sparkSession)
     # Materialised once in the shared checkpoint folder: the fit and the scoring both read it.
-    est = _estimates(_grid(delivered_minutes(audience)), max_gap).checkpoint(eager=True)
-    w = fit_blend(est)
-    blend = (F.lit(w[0]) + F.lit(w[1]) * F.coalesce(F.col("neighbour"), F.col("same_slot"))
-             + F.lit(w[2]) * F.col("same_slot") + F.lit(w[3]) * F.col("channel_level"))
-    estimate = F.greatest(F.coalesce(blend, F.col("channel_level")), F.lit(0.0))
-    scored = est.withColumn("estimate", estimate).withColumn(
-        "method", F.when(blend.isNotNull(), F.lit("blend")).otherwise(F.lit("channel_level")))
-    mae = scored.where(F.col("aud").isNotNull()).agg(F.avg(F.abs(F.col("estimate") - F.col("aud")))).first()[0]
+    est = _estimates(_grid(delivered_minutes(audience))).checkpoint(eager=True)
+    held_out = F.pmod(F.xxhash64("territory", "channel", "event_datetime"), F.lit(5)) == 0
+    blend = sum((F.lit(w) * x for w, x in zip(fit_blend(est.where(~held_out)), _inputs())), F.lit(0.0))
+    scored = (est.withColumn("estimate", F.when(blend.isNotNull(), F.greatest(blend, F.lit(0.0))))
+              .withColumn("method", F.when(blend.isNotNull(), F.lit("blend")).otherwise(F.lit("none"))))
+    mae = scored.where(F.col("aud").isNotNull() & held_out).agg(F.avg(F.abs(F.col("estimate") - F.col("aud")))).first()[0]
     return (scored.where(F.col("aud").isNull())
-            .select("territory", "channel", "event_datetime", "neighbour", "same_slot", "channel_level",
-                    "estimate", "method", F.lit(mae).cast("double").alias("train_mae")))
+            .select("territory", "channel", "event_datetime", *ESTIMATORS, "estimate", "method",
+                    F.lit(mae).cast("double").alias("held_out_mae")))
 
 
 def forecast_next_day(audience: DataFrame, half_life_days: float = 1.0, min_days: int = 1) -> DataFrame:

@@ -54,8 +54,8 @@ def _media_chain(media: DataFrame, markets: DataFrame, regions: DataFrame) -> Da
     # Markets and regions are fixed-size catalogues; media grows slowly with the number of
     # channels and is left to adaptive execution's size-checked broadcast.
     return (media.select("media_id", "market_id", "country", "media")
-            .join(F.broadcast(markets.select("market_id", "region_id", "market_name")), "market_id")
-            .join(F.broadcast(regions.select("region_id", "region_name")), "region_id")
+            .join(markets.select("market_id", "region_id", "market_name"), "market_id")
+            .join(regions.select("region_id", "region_name"), "region_id")
             .select("media_id", "country", "media", "market_name", "region_name"))
 
 

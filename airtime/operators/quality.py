@@ -56,7 +56,7 @@ def validate_sources(src: Sources, latest: DataFrame) -> DataFrame:
 def unmapped_names(lineage: DataFrame, src: Sources) -> DataFrame:
     """Market and channel names of visible detections with no crosswalk entry, with hit counts."""
     visible = lineage.where(F.col("visible"))
-    mk = F.broadcast(src.country_mapping.select(text_key("detections_country_name").alias("_k")).distinct())
+    mk = src.country_mapping.select(text_key("detections_country_name").alias("_k")).distinct()
     ck = src.channel_mapping.select(text_key("detections_channel_name").alias("_k")).distinct()
     markets = (visible.select(F.col("market_name").alias("name")).withColumn("_k", text_key("name"))
                .join(mk, "_k", "left_anti").groupBy("name").agg(F.count(F.lit(1)).alias("hits"))

@@ -34,7 +34,7 @@ def filter_channels(minutes: DataFrame, channels: DataFrame | None) -> DataFrame
     """
     if channels is None:
         return minutes
-    allowed = F.broadcast(channels.select(text_key("channel").alias("_ck")).distinct())
+    allowed = channels.select(text_key("channel").alias("_ck")).distinct()
     return (minutes.withColumn("_ck", text_key("channel"))
             .join(allowed, "_ck", "left_semi").drop("_ck"))
 
@@ -42,7 +42,7 @@ def filter_channels(minutes: DataFrame, channels: DataFrame | None) -> DataFrame
 def join_report_labels(minutes: DataFrame, prime: DataFrame, live: DataFrame, medal: DataFrame) -> DataFrame:
     """Attach prime, live and medal report labels; rows whose flag has no bridge entry drop out."""
     def bridge(df, link, value):
-        return F.broadcast(df.select(text_key(link).alias(f"_{link}"), value))
+        return df.select(text_key(link).alias(f"_{link}"), value)
     return (minutes.withColumn("_prime_link", text_key("is_prime"))
             .withColumn("_live_link", text_key("is_live"))
             .withColumn("_medal_link", text_key("medal_ceremony"))
@@ -52,6 +52,21 @@ def join_report_labels(minutes: DataFrame, prime: DataFrame, live: DataFrame, me
             .drop("_prime_link", "_live_link", "_medal_link"))
 
 
+def bridged_labels(minutes: DataFrame, report_labels: DataFrame) -> DataFrame:
+    """Minute rows under the report values of their labels, once per combination of applying entries.
+
+    ``report_labels`` has ``flag`` (prime, live or medal), ``link`` (a minute's label) and ``value``. An entry such
+    as 'All' counts a minute once more; a minute without an entry for one of the flags drops out.
+    """
+    def entries(flag: str) -> DataFrame:
+        return report_labels.where(F.col("flag") == flag).select(F.col("link").alias(f"{flag}_link"),
+                                                                 F.col("value").alias(f"{flag}_value"))
+
+    joined = join_report_labels(minutes, *map(entries, ("prime", "live", "medal")))
+    values = {"is_prime": "prime_value", "is_live": "live_value", "medal_ceremony": "medal_value"}
+    return joined.drop(*values).withColumnsRenamed({value: label for label, value in values.items()})
+
+
 def report_input(minutes: DataFrame, channels: DataFrame | None) -> DataFrame:
     """Rows that reports count: allowed channels, medal label 'Medal' or 'Non-Medal'."""
     return filter_channels(minutes, channels).where(text_key("medal_ceremony").isin("medal", "non-medal"))

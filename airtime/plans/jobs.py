@@ -211,6 +211,18 @@ def join_report_labels(spark: SparkSession, folder: str) -> DataFrame:
     return R.join_report_labels(minutes, *R.label_bridges(spark))
 
 
+def label_bridge_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The four report levels under the values of the label bridges, each stored as its own table."""
+    src = _src(spark, folder)
+    minutes = R.filter_channels(minutes_for(src, DEFAULT_CLIENT), report_channels(src))
+    return _store_levels(spark, "label-bridges", R.report_all_levels(R.bridged_labels(minutes, src.report_labels)))
+
+
+def event_peak_audience(spark: SparkSession, folder: str) -> DataFrame:
+    src = _src(spark, folder)
+    return E.event_peak_audience(minutes_for(src, DEFAULT_CLIENT), detections(src, DEFAULT_CLIENT))
+
+
 def asset_exposure(spark: SparkSession, folder: str) -> DataFrame:
     return E.asset_exposure(minutes_for(_src(spark, folder), DEFAULT_CLIENT))
 
@@ -317,12 +329,13 @@ def replace_client_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The four report levels of the default client, each stored as its own table."""
-    from airtime.session import checkpoint_root
-
     src = _src(spark, folder)
-    checkpoint_root(spark)
-    store = _store(spark, "build-reports")
-    levels = reports(minutes_for(src, DEFAULT_CLIENT), report_channels(src)).checkpoint(eager=True)
+    return _store_levels(spark, "build-reports", reports(minutes_for(src, DEFAULT_CLIENT), report_channels(src)))
+
+
+def _store_levels(spark: SparkSession, purpose: str, levels: DataFrame) -> DataFrame:
+    store = _store(spark, purpose)
+    levels = levels.checkpoint(eager=True)
     for lv, name in R.LEVEL_NAMES.items():
         store.replace(name, R.level_rows(levels, lv), [DEFAULT_CLIENT])
     return levels

@@ -31,6 +31,8 @@ SOURCE_SCHEMAS: dict[str, StructType] = {
     "client_hits": _schema(("client_hit_id", LongType()), ("asset_id", LongType()), ("media_source_id", LongType()),
                            ("local_start", TS), ("local_stop", TS), ("start_utc", TS), ("stop_utc", TS),
                            ("visible", BooleanType()), ("inserted_utc", TS)),
+    "report_labels": _schema(("report_label_id", LongType()), ("flag", StringType()), ("link", StringType()),
+                             ("value", StringType())),
     "audience": _schema(("territory", StringType()), ("channel", StringType()), ("event_datetime", TS),
                         ("event_date", DateType()), ("average_audience", DEC), ("tv_rating", DEC), ("share", DEC)),
     "audience_sheet_rows": _schema(("workbook", StringType()), ("sheet", StringType()), ("sheet_row", LongType()),

@@ -35,6 +35,22 @@ def test_imputation_recovers_hidden_minutes(spark):
         assert abs(est - truth) < 1.0
 
 
+def test_single_day_uses_neighbours_and_long_gaps_are_filled(spark):
+    out = impute_audience_gaps(_series(spark, 1, {(0, m) for m in range(300, 420)} | {(0, 700)}))
+    got = {r.event_datetime.hour * 60 + r.event_datetime.minute: r.estimate for r in out.collect()}
+    assert len(got) == 121 and all(v is not None for v in got.values())
+    assert abs(got[700] - (100 + 50 * math.sin(2 * math.pi * 700 / 1440))) < 1.0
+
+
+def test_days_without_delivery_are_estimated_and_silent_channels_are_not(spark):
+    series = _series(spark, 3, {(1, m) for m in range(1440)})
+    silent = series.limit(5).withColumn("channel", F.lit("C2")).withColumn("average_audience", F.lit(None).cast("decimal(18,4)"))
+    out = impute_audience_gaps(series.unionByName(silent))
+    assert out.where("channel = 'C1' and estimate is not null").count() == 1440
+    assert out.where("channel = 'C2'").count() == 1440
+    assert out.where("channel = 'C2' and (estimate is not null or method <> 'none')").count() == 0
+
+
 def test_forecast_of_a_repeating_day_is_that_day(spark):
     fc = forecast_next_day(_series(spark, 3))
     assert fc.count() == 1440
