@@ -96,3 +96,20 @@ def level_rows(all_levels: DataFrame, level: int) -> DataFrame:
     """The rows and columns of one level, taken from the all-level result."""
     keys = REPORT_KEYS + HIERARCHY[:level] + LABEL_KEYS
     return all_levels.where(F.col("level") == level).select(*keys, *MEASURE_COLUMNS)
+
+
+def report_restatements(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows of two all-level reports that differ: ``change`` is added, removed or changed, with hours on both sides."""
+    keys = ["level", *REPORT_KEYS, *HIERARCHY, *LABEL_KEYS]
+
+    def side(report: DataFrame, name: str) -> DataFrame:
+        other = "after" if name == "before" else "before"
+        measures = F.struct(*MEASURE_COLUMNS)
+        return report.select(*keys, measures.alias(name), F.when(F.lit(False), measures).alias(other))
+
+    both = side(before, "before").unionByName(side(after, "after")).groupBy(*keys).agg(
+        F.max("before").alias("before"), F.max("after").alias("after"))
+    change = F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "removed").otherwise("changed")
+    return both.where(~F.col("before").eqNullSafe(F.col("after"))).select(
+        *keys, change.alias("change"), F.col("before.hours_sum").alias("hours_before"), F.col("after.hours_sum").alias("hours_after"),
+        F.col("before.viewer_hours_sum").alias("viewer_hours_before"), F.col("after.viewer_hours_sum").alias("viewer_hours_after"))

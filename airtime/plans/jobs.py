@@ -25,6 +25,10 @@ from airtime.plans.stages import (DEFAULT_CLIENT, DEFAULT_LOADED_AT, OTHER_CLIEN
 from airtime.sources.tables import Sources
 
 
+#: Reports made before this time are compared with what is known now.
+RESTATED_AFTER = "2028-08-01 00:00:00"
+
+
 def _src(spark: SparkSession, folder: str) -> Sources:
     return Sources(spark, folder)
 
@@ -223,6 +227,18 @@ def event_peak_audience(spark: SparkSession, folder: str) -> DataFrame:
     return E.event_peak_audience(minutes_for(src, DEFAULT_CLIENT), detections(src, DEFAULT_CLIENT))
 
 
+def report_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Report rows of the default client that late and corrected detections changed after the cutoff."""
+    src = _src(spark, folder)
+    cutoff = F.lit(RESTATED_AFTER).cast("timestamp_ntz")
+
+    def reported(hits: DataFrame) -> DataFrame:
+        minutes = minutes_for(src.replace(client_hits=hits), DEFAULT_CLIENT).where(F.col("event_datetime") < cutoff)
+        return reports(minutes, report_channels(src))
+
+    return R.report_restatements(reported(src.client_hits.where(F.col("inserted_utc") < cutoff)), reported(src.client_hits))
+
+
 def asset_exposure(spark: SparkSession, folder: str) -> DataFrame:
     return E.asset_exposure(minutes_for(_src(spark, folder), DEFAULT_CLIENT))
 
@@ -383,6 +399,20 @@ def ingest_audience_sheets(spark: SparkSession, folder: str) -> DataFrame:
     return store.read("audience_delivery").select(*S.INGESTED_COLUMNS)
 
 
+def ingest_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest raw workbooks; typed rows, unreadable rows and unreadable files are stored as tables."""
+    from airtime.sources.excel import decode_audience_workbooks
+
+    rows = decode_audience_workbooks(_src(spark, folder).audience_workbooks).checkpoint(eager=True)
+    parsed = S.parse_audience_sheet(rows, "workbook_id")
+    winners = S.latest_delivery(parsed.where(S.is_valid_row()), ["workbook_id"], order="workbook_id")
+    store = _store(spark, "ingest-workbooks")
+    for table, part in (("audience_delivery", winners), ("audience_quarantine", S.quarantine(parsed)),
+                        ("workbook_quarantine", rows.where("sheet is null").select("workbook", "workbook_id", "modified_utc"))):
+        store.replace(table, part.withColumn("client_id", F.lit(0).cast("long")), None)
+    return store.read("audience_delivery").select(*S.INGESTED_COLUMNS)
+
+
 def upsert_audience(spark: SparkSession, folder: str) -> DataFrame:
     """Merge ingested workbook audience into the audience table and store the result."""
     src = _src(spark, folder)

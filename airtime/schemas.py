@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import (BooleanType, DateType, DecimalType, LongType, StringType, StructField,
+from pyspark.sql.types import (BinaryType, BooleanType, DateType, DecimalType, LongType, StringType, StructField,
                                StructType, TimestampNTZType)
 
 TS = TimestampNTZType()
@@ -31,6 +31,8 @@ SOURCE_SCHEMAS: dict[str, StructType] = {
     "client_hits": _schema(("client_hit_id", LongType()), ("asset_id", LongType()), ("media_source_id", LongType()),
                            ("local_start", TS), ("local_stop", TS), ("start_utc", TS), ("stop_utc", TS),
                            ("visible", BooleanType()), ("inserted_utc", TS)),
+    "audience_workbooks": _schema(("workbook_id", LongType()), ("path", StringType()), ("modified_utc", TS),
+                                  ("content", BinaryType())),
     "report_labels": _schema(("report_label_id", LongType()), ("flag", StringType()), ("link", StringType()),
                              ("value", StringType())),
     "audience": _schema(("territory", StringType()), ("channel", StringType()), ("event_datetime", TS),

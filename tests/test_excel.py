@@ -1,10 +1,14 @@
 """Workbook source on small workbooks written by the test."""
 
+import io
 import os
 import tempfile
 import zipfile
 
-from airtime.sources.excel import AUDIENCE_HEADER, scan_excel
+from pyspark.sql import functions as F
+
+from airtime.plans import jobs
+from airtime.sources.excel import AUDIENCE_HEADER, decode_audience_workbooks, scan_excel
 
 _NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" ' \
       'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
@@ -56,3 +60,46 @@ def test_scan_reads_sheet1_of_every_workbook(spark):
                   r["Average Audience (000's)"]) for r in rows.collect())
     assert got == [("a.xlsx", 2, "T1 ", "00:00", "90.9"), ("a.xlsx", 3, "T1", None, " 1.0 "),
                    ("b.xlsx", 2, "T2", "10:01:00", "")]
+
+
+def _typed_workbook(rows, sheet="Sheet1"):
+    """A made-up workbook of typed cells: each cell is (type, value), a number without a type, or None."""
+    body = "".join("<row>" + "".join(
+        "<c/>" if v is None else f'<c t="{v[0]}"><v>{v[1]}</v></c>' if isinstance(v, tuple) else f"<c><v>{v}</v></c>" for v in row)
+        + "</row>" for row in rows)
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook {_NS}><sheets><sheet name="{sheet}" sheetId="1" r:id="rId1"/></sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels", '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                   '<Relationship Id="rId1" Target="worksheets/sheet1.xml"/></Relationships>')
+        z.writestr("xl/worksheets/sheet1.xml", f"<worksheet {_NS}><sheetData>{body}</sheetData></worksheet>")
+    return out.getvalue()
+
+
+def test_workbook_files_become_typed_audience(spark):
+    header = [("str", h) for h in ["Share (%)", "Territory", "CHANNEL ", "Date", "Time (Minute)", "Average Audience (000's)", "TV Rating (%)"]]
+    good = _typed_workbook([header, [("b", 1), ("str", " fr"), ("str", "c1"), 46960, "0.4173611111", "12.34565", ("e", "#N/A")],
+                            ["1.5E-1", ("str", "fr"), ("str", "c1"), ("str", "2028-07-26"), ("str", "10:02"), None, ("str", "-")],
+                            [1, None, ("str", "c1"), 46960, "0.5", 1, 1]])
+    files = [(1, "a.xlsx", good), (2, "b.xlsx", good[:200]), (3, "c.xlsx", _typed_workbook([header], "Notes")), (4, "d.xlsx", None)]
+    table = tempfile.mkdtemp(prefix="airtime-test-workbooks-")
+    rows = spark.createDataFrame(files, "workbook_id long, path string, content binary").withColumn(
+        "modified_utc", F.lit("2028-08-01 00:00:00").cast("timestamp_ntz"))
+    rows.write.parquet(f"{table}/audience_workbooks.parquet")
+    got = jobs.ingest_workbook_files(spark, table).orderBy("event_datetime").collect()
+    assert [(r.territory, r.channel, str(r.event_datetime), str(r.average_audience), r.tv_rating, str(r.share)) for r in got] == [
+        ("FR", "C1", "2028-07-26 10:01:00", "12.3457", None, "None"), ("FR", "C1", "2028-07-26 10:02:00", "None", None, "0.1500")]
+    decoded = decode_audience_workbooks(rows)
+    assert sorted(r.workbook for r in decoded.where("sheet is null").collect()) == ["b.xlsx", "c.xlsx", "d.xlsx"]
+
+
+def test_copied_sheet_rows_come_back_once_each(spark):
+    # Made-up cells: two equal rows, one with a line break, one with quotes.
+    cells = "id string, territory string, channel string, date string, time_minute string, average_audience string, tv_rating string, share string"
+    data = [("w", "Sheet1", n, *[v] * 8) for n, v in enumerate(["x", "x", "a\nb", 'q"\\', None], start=2)] + [("w", "Notes", 1, *["n"] * 8)]
+    folder = tempfile.mkdtemp(prefix="airtime-test-sheets-")
+    (spark.createDataFrame(data, f"workbook string, sheet string, sheet_row long, {cells}")
+     .withColumn("modified_utc", F.lit("2028-08-01 00:00:00").cast("timestamp_ntz")).write.parquet(f"{folder}/audience_sheet_rows.parquet"))
+    got = {r.sheet_row: r.line for r in jobs.copy_sheets_to_text(spark, folder).collect()}
+    assert sorted(got) == [2, 3, 4, 5, 6]
+    assert got[2] == got[3] == ",".join(['"x"'] * 8) and got[5] == ",".join(['"q\\"\\\\"'] * 8) and got[6] == ",".join(['""'] * 8)
