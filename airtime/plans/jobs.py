@@ -219,7 +219,7 @@ def label_bridge_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The four report levels under the values of the label bridges, each stored as its own table."""
     src = _src(spark, folder)
     minutes = R.filter_channels(minutes_for(src, DEFAULT_CLIENT), report_channels(src))
-    return _store_levels(spark, "label-bridges", R.report_all_levels(R.bridged_labels(minutes, src.report_labels)))
+    return _store_levels(_store(spark, "label-bridges"), R.report_all_levels(R.bridged_labels(minutes, src.report_labels)))
 
 
 def event_peak_audience(spark: SparkSession, folder: str) -> DataFrame:
@@ -346,11 +346,10 @@ def replace_client_rows(spark: SparkSession, folder: str) -> DataFrame:
 def build_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The four report levels of the default client, each stored as its own table."""
     src = _src(spark, folder)
-    return _store_levels(spark, "build-reports", reports(minutes_for(src, DEFAULT_CLIENT), report_channels(src)))
+    return _store_levels(_store(spark, "build-reports"), reports(minutes_for(src, DEFAULT_CLIENT), report_channels(src)))
 
 
-def _store_levels(spark: SparkSession, purpose: str, levels: DataFrame) -> DataFrame:
-    store = _store(spark, purpose)
+def _store_levels(store, levels: DataFrame) -> DataFrame:
     levels = levels.checkpoint(eager=True)
     for lv, name in R.LEVEL_NAMES.items():
         store.replace(name, R.level_rows(levels, lv), [DEFAULT_CLIENT])
@@ -401,16 +400,46 @@ def ingest_audience_sheets(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest raw workbooks; typed rows, unreadable rows and unreadable files are stored as tables."""
+    return _ingest_workbooks(_src(spark, folder), _store(spark, "ingest-workbooks")).select(*S.INGESTED_COLUMNS)
+
+
+def _ingest_workbooks(src: Sources, store) -> DataFrame:
     from airtime.sources.excel import decode_audience_workbooks
 
-    rows = decode_audience_workbooks(_src(spark, folder).audience_workbooks).checkpoint(eager=True)
+    rows = decode_audience_workbooks(src.audience_workbooks).checkpoint(eager=True)
     parsed = S.parse_audience_sheet(rows, "workbook_id")
     winners = S.latest_delivery(parsed.where(S.is_valid_row()), ["workbook_id"], order="workbook_id")
-    store = _store(spark, "ingest-workbooks")
+    unusable = rows.where("sheet is null").select("workbook", "workbook_id", "modified_utc")
     for table, part in (("audience_delivery", winners), ("audience_quarantine", S.quarantine(parsed)),
-                        ("workbook_quarantine", rows.where("sheet is null").select("workbook", "workbook_id", "modified_utc"))):
+                        ("workbook_quarantine", unusable)):
         store.replace(table, part.withColumn("client_id", F.lit(0).cast("long")), None)
-    return store.read("audience_delivery").select(*S.INGESTED_COLUMNS)
+    return store.read("audience_delivery")
+
+
+def refresh_reports_from_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge delivered workbooks into the audience, then rebuild the default client's minutes and reports."""
+    src = _src(spark, folder)
+    store = _store(spark, "nightly")
+    merged = S.upsert_audience(src.audience, _ingest_workbooks(src, store))
+    store.replace("audience", merged.withColumn("client_id", F.lit(0).cast("long")), None)
+    src = src.replace(audience=store.read("audience").drop("client_id"))
+    minutes = _stored(store, "minutes", minutes_for(src, DEFAULT_CLIENT), DEFAULT_CLIENT)
+    return _store_levels(store, reports(minutes, report_channels(src)))
+
+
+def reload_and_refresh_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Reload the default client into a store of all clients, then rebuild the reports of all of them.
+
+    The store starts with every client as known at the cutoff. Other clients may lose minutes to the reloaded one.
+    """
+    from airtime.plans.full_load import full_load, refresh_reports
+
+    src = _src(spark, folder)
+    store = _store(spark, "reload")
+    known = src.client_hits.where(F.col("inserted_utc") < F.lit(RESTATED_AFTER).cast("timestamp_ntz"))
+    full_load(src.replace(client_hits=known), store, None, DEFAULT_LOADED_AT, report_channels(src))
+    full_load(src, store, DEFAULT_CLIENT, DEFAULT_LOADED_AT, report_channels(src))
+    return refresh_reports(store, report_channels(src))
 
 
 def upsert_audience(spark: SparkSession, folder: str) -> DataFrame:
