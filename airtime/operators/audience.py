@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtime.functions.text import text_key
-from airtime.functions.timefns import epoch_seconds, floor_minute, minute_of_day, plus_minutes
-from airtime.operators.intervals import day_pieces, expand_pieces
+from airtime.functions.timefns import date_of, epoch_seconds, floor_minute, minute_of_day, plus_minutes
+from airtime.operators.intervals import day_pieces, expand_pieces, minutes_on_air
 from airtime.schemas import EXPANDED_COLUMNS, MINUTE_COLUMNS
 from airtime.sources.tables import Sources
 
@@ -92,6 +92,18 @@ def detection_seconds(start: Column, stop: Column, clock: Column, has_clock: Col
             .otherwise(F.lit(60)).cast("long"))
 
 
+def audience_within(audience: DataFrame, detections: DataFrame, src: Sources) -> DataFrame:
+    """The audience on the channels of the detections, from their first to their last day on each.
+
+    Reads the detections once more, so it pays for a stored table with a part of all channels, such as one client's.
+    """
+    spans = (map_detection_names(detections, src).groupBy("_aud_t", "_aud_c")
+             .agg(F.min(date_of("local_start")).alias("_from"),
+                  F.max(F.greatest(date_of("local_start"), date_of("local_stop"))).alias("_to")))
+    return audience.join(spans, (text_key("territory") == F.col("_aud_t")) & (text_key("channel") == F.col("_aud_c"))
+                         & date_of("event_datetime").between(F.col("_from"), F.col("_to")), "left_semi")
+
+
 def join_audience(minutes: DataFrame, audience: DataFrame) -> DataFrame:
     """Left join minute rows (with ``_aud_t``/``_aud_c``) to the audience of their minute."""
     return minutes.join(audience_by_key(audience), ["_aud_t", "_aud_c", "event_datetime"], "left")
@@ -125,8 +137,6 @@ def attach_audience_direct(detections: DataFrame, src: Sources) -> DataFrame:
 RANGE_COLUMNS = [c for c in EXPANDED_COLUMNS if c != "event_datetime"] + [
     "event_datetime", "average_audience", "tv_rating", "share", "event_date", "viewer_seconds",
     "viewer_seconds_with_audience"]
-_NULL_MEASURES = [("average_audience", "decimal(18,4)"), ("tv_rating", "decimal(18,4)"),
-                  ("share", "decimal(18,4)"), ("event_date", "date")]
 
 
 def _range_matches(detections: DataFrame, src: Sources) -> tuple[DataFrame, DataFrame]:
@@ -157,11 +167,7 @@ def attach_audience_range(detections: DataFrame, src: Sources) -> DataFrame:
     seconds rule with the match as clock; without a match it is the whole duration.
     """
     d, matches = _range_matches(detections, src)
-    matched = d.join(matches, "client_hit_id")
-    unmatched = (d.join(matches.select("client_hit_id"), "client_hit_id", "left_anti")
-                 .select("*", F.lit(None).cast("timestamp_ntz").alias("event_datetime"),
-                         *[F.lit(None).cast(t).alias(c) for c, t in _NULL_MEASURES]))
-    rows = matched.unionByName(unmatched)
+    rows = d.join(matches, "client_hit_id", "left")
     s, e, m = F.col("local_start"), F.col("local_stop"), F.col("event_datetime")
     same = floor_minute(s) == floor_minute(e)
     vs = (F.when(same, epoch_seconds(e) - epoch_seconds(s))
@@ -182,10 +188,8 @@ def attach_audience_filled(detections: DataFrame, src: Sources) -> DataFrame:
     """
     d, matches = _range_matches(detections, src)
     on_spine = d.where(minute_of_day("local_stop") >= minute_of_day("local_start"))
-    matched = on_spine.join(matches, "client_hit_id")
-    filled = (expand_pieces(on_spine.join(matches.select("client_hit_id"), "client_hit_id", "left_anti"))
-              .select("*", *[F.lit(None).cast(t).alias(c) for c, t in _NULL_MEASURES]))
-    rows = matched.unionByName(filled)
+    minutes = F.when(F.col("event_datetime").isNotNull(), F.array("event_datetime")).otherwise(minutes_on_air())
+    rows = on_spine.join(matches, "client_hit_id", "left").withColumn("event_datetime", F.explode(minutes))
     return rows.select(*EXPANDED_COLUMNS,
                        detection_seconds(F.col("local_start"), F.col("local_stop"), F.col("event_datetime"),
                                          F.lit(True)).alias("detection_seconds"),

@@ -2,24 +2,32 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtime.functions.labels import flag_live, flag_prime, normalize_medal
+from airtime.functions.timefns import ntz_literal
+from airtime.operators.hits import hit_latest_version, media_chain
 from airtime.schemas import DETECTION_COLUMNS
+from airtime.sources.tables import Sources
+
 
+def enrich_detections(src: Sources, assets_wide: DataFrame, loaded_at: dt.datetime) -> DataFrame:
+    """Visible current detections of the given assets, with channel, market and region, labelled.
 
-def enrich_detections(hits: DataFrame, assets_wide: DataFrame) -> DataFrame:
-    """Join loaded hits to their asset row and label them; hits without an asset row drop out."""
-    a = assets_wide.select("asset_id", "sports", "disciplines", "events", "medal_ceremony",
+    Hits meet their assets in one join. Pass a stored asset table: adaptive execution splits the hits of a
+    hot asset only if the other side comes straight from a shuffle.
+    """
+    a = assets_wide.select("asset_id", "client_id", "sports", "disciplines", "events", "medal_ceremony",
                            F.col("source_start").alias("asset_source_start"),
                            F.col("source_stop").alias("asset_source_stop"))
-    return (hits.drop("hit_processing_parameters_id").join(a, "asset_id")
-            .select(*[c for c in hits.columns if c not in ("hit_processing_parameters_id", "media", "created_at")],
-                    F.col("media").alias("channel"), "sports", "disciplines", "events",
-                    normalize_medal("medal_ceremony").alias("medal_ceremony"),
-                    "asset_source_start", "asset_source_stop",
-                    flag_prime("local_start").alias("is_prime"),
-                    flag_live("start_utc", "stop_utc", "asset_source_start", "asset_source_stop").alias("is_live"),
-                    "created_at")
+    channels = media_chain(src.media, src.markets, src.regions).withColumnRenamed("media", "channel")
+    return (hit_latest_version(src.client_hits).where("visible").join(a, "asset_id")
+            .join(channels, F.col("media_source_id") == F.col("media_id"))
+            .withColumn("medal_ceremony", normalize_medal("medal_ceremony"))
+            .withColumn("is_prime", flag_prime("local_start"))
+            .withColumn("is_live", flag_live("start_utc", "stop_utc", "asset_source_start", "asset_source_stop"))
+            .withColumn("created_at", ntz_literal(loaded_at))
             .select(*DETECTION_COLUMNS))

@@ -33,11 +33,11 @@ def hit_latest_version(client_hits: DataFrame) -> DataFrame:
             .drop("_rn", "_dr"))
 
 
-def client_assets(assets: DataFrame, parameters: DataFrame, client_id: int | None = None) -> DataFrame:
-    """Assets with the client that owns their parameter set; one client, or every client when None."""
+def client_assets(assets: DataFrame, parameters: DataFrame, client_id: int | list[int] | None = None) -> DataFrame:
+    """Assets with the client that owns their parameter set; one client or several, or every client when None."""
     p = parameters.where(F.col("client_id").isNotNull())
     if client_id is not None:
-        p = p.where(F.col("client_id") == F.lit(client_id))
+        p = p.where(F.col("client_id").isin(client_id))
     return (assets.select("asset_id", "hit_processing_parameters_id", "last_changed_utc")
             .join(p.select("hit_processing_parameters_id", "client_id"), "hit_processing_parameters_id"))
 
@@ -50,9 +50,8 @@ def visible_client_hits(latest: DataFrame, assets: DataFrame, parameters: DataFr
             .select(*HIT_COLUMNS))
 
 
-def _media_chain(media: DataFrame, markets: DataFrame, regions: DataFrame) -> DataFrame:
-    # Markets and regions are fixed-size catalogues; media grows slowly with the number of
-    # channels and is left to adaptive execution's size-checked broadcast.
+def media_chain(media: DataFrame, markets: DataFrame, regions: DataFrame) -> DataFrame:
+    """Channels whose market and region exist, with the names of both."""
     return (media.select("media_id", "market_id", "country", "media")
             .join(markets.select("market_id", "region_id", "market_name"), "market_id")
             .join(regions.select("region_id", "region_name"), "region_id")
@@ -63,7 +62,7 @@ def hit_lineage(latest: DataFrame, assets: DataFrame, parameters: DataFrame, med
                 markets: DataFrame, regions: DataFrame, client_id: int | None = None) -> DataFrame:
     """Current detections joined through asset, parameter set, channel, market and region."""
     owned = client_assets(assets, parameters, client_id)
-    chain = _media_chain(media, markets, regions)
+    chain = media_chain(media, markets, regions)
     return (latest.join(owned.select("asset_id", "hit_processing_parameters_id", "client_id"), "asset_id")
             .join(chain, latest["media_source_id"] == chain["media_id"])
             .select("client_hit_id", "client_id", "hit_processing_parameters_id", "asset_id", "media_id",

@@ -55,23 +55,26 @@ def validate_sources(src: Sources, latest: DataFrame) -> DataFrame:
 
 def unmapped_names(lineage: DataFrame, src: Sources) -> DataFrame:
     """Market and channel names of visible detections with no crosswalk entry, with hit counts."""
-    visible = lineage.where(F.col("visible"))
-    mk = src.country_mapping.select(text_key("detections_country_name").alias("_k")).distinct()
-    ck = src.channel_mapping.select(text_key("detections_channel_name").alias("_k")).distinct()
-    markets = (visible.select(F.col("market_name").alias("name")).withColumn("_k", text_key("name"))
-               .join(mk, "_k", "left_anti").groupBy("name").agg(F.count(F.lit(1)).alias("hits"))
-               .select(F.lit("market").alias("kind"), "name", "hits"))
-    channels = (visible.select(F.col("media").alias("name")).withColumn("_k", text_key("name"))
-                .join(ck, "_k", "left_anti").groupBy("name").agg(F.count(F.lit(1)).alias("hits"))
-                .select(F.lit("channel").alias("kind"), "name", "hits"))
-    return markets.unionByName(channels)
+    names = F.array(*(F.struct(F.lit(kind).alias("kind"), F.col(name).alias("name"))
+                      for kind, name in (("market", "market_name"), ("channel", "media"))))
+    # Counted per channel first, so the hits are read once for both kinds of name.
+    counted = (lineage.where(F.col("visible")).groupBy("market_name", "media").agg(F.count(F.lit(1)).alias("hits"))
+               .select(F.inline(names), "hits").groupBy("kind", "name").agg(F.sum("hits").alias("hits")))
+    known = (src.country_mapping.select(F.lit("market").alias("kind"), text_key("detections_country_name").alias("_k"))
+             .unionByName(src.channel_mapping.select(F.lit("channel").alias("kind"),
+                                                     text_key("detections_channel_name").alias("_k"))))
+    return (counted.withColumn("_k", text_key("name")).join(known, ["kind", "_k"], "left_anti")
+            .select("kind", "name", "hits"))
+
+
+def _keyed(audience: DataFrame) -> DataFrame:
+    return audience.select("*", upper_key("territory").alias("_t"), upper_key("channel").alias("_c"),
+                           date_of("event_datetime").alias("day"))
 
 
 def _audience_groups(audience: DataFrame) -> DataFrame:
-    # One shuffle on (territory, channel, day); the aggregations below keep this partitioning.
-    keyed = audience.select("*", upper_key("territory").alias("_t"), upper_key("channel").alias("_c"),
-                            date_of("event_datetime").alias("day"))
-    return keyed.repartition("_t", "_c", "day")
+    # One shuffle on (territory, channel, day); aggregations by these and further columns keep this partitioning.
+    return _keyed(audience).repartition("_t", "_c", "day")
 
 
 def audience_gaps(audience: DataFrame, minutes_per_day: int = 1440) -> DataFrame:
@@ -90,7 +93,7 @@ def audience_gaps(audience: DataFrame, minutes_per_day: int = 1440) -> DataFrame
 
 def peak_minute_per_channel_day(audience: DataFrame) -> DataFrame:
     """The minute of greatest audience per territory, channel and day (earliest on ties)."""
-    g = _audience_groups(audience).where(F.col("average_audience").isNotNull())
+    g = _keyed(audience).where(F.col("average_audience").isNotNull())
     best = F.min(F.struct((-F.col("average_audience")).alias("neg"), F.col("event_datetime"), F.col("share")))
     return (g.groupBy("_t", "_c", "day").agg(best.alias("_b"))
             .select(F.col("_t").alias("territory"), F.col("_c").alias("channel"), "day",

@@ -114,7 +114,7 @@ def drop_boundary_minutes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _two_clients(src: Sources) -> DataFrame:
-    return minute_rows(src, DEFAULT_CLIENT).unionByName(minute_rows(src, OTHER_CLIENT))
+    return minute_rows(src, [DEFAULT_CLIENT, OTHER_CLIENT])
 
 
 def resolve_overlaps(spark: SparkSession, folder: str) -> DataFrame:

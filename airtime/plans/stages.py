@@ -11,9 +11,9 @@ from airtime.functions.text import text_key
 from airtime.operators.assets import load_assets
 from airtime.operators.audience import attach_audience
 from airtime.operators.detections import enrich_detections
-from airtime.operators.hits import load_hits
 from airtime.operators.overlaps import minute_model
 from airtime.operators.reports import report_all_levels, report_input
+from airtime.session import stored
 from airtime.sources.tables import Sources
 
 DEFAULT_CLIENT = 20417
@@ -23,12 +23,12 @@ DEFAULT_LOADED_AT = dt.datetime(2028, 8, 10, 0, 0, 0)
 DEFAULT_REPORT_MEDIA = (301, 302)
 
 
-def detections(src: Sources, client_id: int | None, loaded_at: dt.datetime = DEFAULT_LOADED_AT) -> DataFrame:
-    """Enriched detections of one client (every client when None)."""
-    return enrich_detections(load_hits(src, client_id, loaded_at), load_assets(src, client_id, loaded_at))
+def detections(src: Sources, client_id: int | list[int] | None, loaded_at: dt.datetime = DEFAULT_LOADED_AT) -> DataFrame:
+    """Enriched detections of one client or several (every client when None)."""
+    return enrich_detections(src, stored(load_assets(src, client_id, loaded_at), "assets"), loaded_at)
 
 
-def minute_rows(src: Sources, client_id: int | None, loaded_at: dt.datetime = DEFAULT_LOADED_AT,
+def minute_rows(src: Sources, client_id: int | list[int] | None, loaded_at: dt.datetime = DEFAULT_LOADED_AT,
                 mode: str = "next_day", keep_unmapped: bool = False, exact_seconds: bool = False) -> DataFrame:
     """Minute rows with audience and seconds, before overlap removal."""
     return attach_audience(detections(src, client_id, loaded_at), src, mode, keep_unmapped, exact_seconds)

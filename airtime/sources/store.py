@@ -18,6 +18,7 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from airtime.session import new_token
@@ -139,7 +140,8 @@ class ClientStore:
         """
         token = new_token()
         out = f"{self._table(name)}/data/gen={token}"
-        rows.write.partitionBy(self.partition).parquet(out)
+        # Files then follow the size of the slices, not the number of tasks; large slices are split.
+        rows.hint("rebalance", F.col(self.partition)).write.partitionBy(self.partition).parquet(out)
         written = [n.split("=", 1)[1] for n in self.fs.list_names(out, dirs_only=True)
                    if n.startswith(f"{self.partition}=")]
         replaced = None if keys is None else {str(x) for x in keys}

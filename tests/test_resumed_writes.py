@@ -88,6 +88,9 @@ def test_replayed_batch_ends_like_one_run(spark, src, monkeypatch, stopped_at):
     expected = minutes_for(src.replace(client_hits=hits.unionByName(moved)), CLIENT)
     columns = sorted(expected.columns)
     assert sorted(map(repr, state.minutes().select(*columns).collect())) == sorted(map(repr, expected.select(*columns).collect()))
+    state.compact_hits()
+    assert len(state.hits.manifest("hits")["slices"]) == 1
+    assert state.hits.read("hits").count() == moved.count()
 
 
 def test_decimal_cells_are_judged_by_value(spark):
