@@ -45,3 +45,9 @@ def test_unpublished_generation_is_invisible(spark):
     _rows(spark, [(1, 99)]).write.partitionBy("client_id").parquet(f"{store.root}/t/data/gen=99999999999999999999-x")
     assert _table(store, "t") == [(1, 10)]
     assert store.read("t").where(F.col("v") == 99).count() == 0
+
+
+def test_files_follow_the_data_and_not_the_tasks(spark):
+    store = ClientStore(spark, scratch_dir(spark, "test-store"))
+    store.replace("t", spark.range(0, 3000, 1, 16).select((F.col("id") % 3).alias("client_id"), F.col("id").alias("v")), None)
+    assert len(store.read("t").inputFiles()) == 3
