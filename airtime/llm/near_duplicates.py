@@ -175,7 +175,7 @@ def duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     hub_pairs = _hub_pairs(members).where(_may_link(similarity)).select("a", "b").distinct()
     pairs = stored(hub_pairs, "pairs")
     sets = _sets_of(docs, doc_id, text, classes, members, shingles)
-    links = stored(_confirmed(pairs, sets, similarity), "links")
+    links = stored(_confirmed(pairs, sets, similarity).unionByName(_ties_of_repeated_ids(known, classes)), "links")
     grouped = components(links)
     if not (rest := stored(_pairs_across(members, grouped, similarity), "pairs")).isEmpty():
         grouped = components(links.unionByName(_confirmed(rest, sets, similarity)))
@@ -185,6 +185,13 @@ def duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def _ties_of_repeated_ids(known: DataFrame, classes: DataFrame) -> DataFrame:
+    """Links (a, b) from an id that several different sets share to the classes of all of them."""
+    several = known.groupBy("doc_id").agg(F.min("digest").alias("low"), F.max("digest").alias("high")).where("low <> high")
+    return (known.select("doc_id", "digest").join(several.select("doc_id"), "doc_id").join(classes.select("digest", "node"), "digest")
+            .select(F.col("doc_id").alias("a"), F.col("node").alias("b")))
+
+
 def _sets_of(docs: DataFrame, doc_id: str, text: str, classes: DataFrame, members: DataFrame, shingles) -> DataFrame:
     """The full shingle sets of the documents that share a bucket with another."""
     wanted = members.select("node").distinct()

@@ -52,6 +52,12 @@ def test_near_duplicates_take_odd_rows(odd, empty):
     assert near_duplicates.drop_near_duplicates(empty).count() == 0
 
 
+def test_rows_that_share_an_id_tie_their_groups_together(documents):
+    one, two, other = (" ".join(f"{word}{i}" for i in range(30)) for word in "abc")
+    groups = near_duplicates.duplicate_groups(documents([(5, one), (5, two), (3, one), (8, two), (9, other)]))
+    assert rows(groups, "doc_id", "component_id") == [(3, 3), (5, 3), (5, 3), (8, 3), (9, 9)]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     found = near_duplicates.components(links.unionByName(links.select(F.lit(900).alias("a"), F.lit(901).alias("b"))))
