@@ -10,9 +10,9 @@ Buckets of heavily copied text can hold a large part of a corpus, so pairs are n
 
 1. Documents with equal sets are one class, and only one document of a class goes on.
 2. In each bucket, every document is compared with one hub, the one that shares most buckets with others.
-3. What the hub does not connect is compared across the components left in a bucket. There, a bit sketch
-   gives a lower bound of the difference between two sets, which discards pairs that cannot be similar
-   enough before they become rows. No link is lost by it.
+3. Documents of buckets that the hub does not connect are compared across components if they have one of their
+   rarest shingles in common, which every similar pair has. A bit sketch gives a lower bound of the difference
+   between two sets and discards pairs that cannot be similar enough before they become rows. No link is lost by it.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ BAND_VALUES = 5
 #: Chance that no band brings together two documents exactly at the threshold.
 MISS = 1e-5
 SKETCH_WORDS = 8
+COUNTER_BITS = 20
 
 
 def shingle_set(text: bytes, shingle_words: int) -> np.ndarray:
@@ -177,7 +178,8 @@ def duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     sets = _sets_of(docs, doc_id, text, classes, members, shingles)
     links = stored(_confirmed(pairs, sets, similarity).unionByName(_ties_of_repeated_ids(known, classes)), "links")
     grouped = components(links)
-    if not (rest := stored(_pairs_across(members, grouped, similarity), "pairs")).isEmpty():
+    if not (opened := stored(_open_documents(members, grouped), "open-documents")).isEmpty():
+        rest = stored(_pairs_across(opened, sets, similarity), "pairs")
         grouped = components(links.unionByName(_confirmed(rest, sets, similarity)))
     found = (classes.select("digest", "node").join(grouped, "node", "left")
              .select("digest", F.coalesce("component", "node").alias("component_id")))
@@ -199,14 +201,67 @@ def _sets_of(docs: DataFrame, doc_id: str, text: str, classes: DataFrame, member
     return stored(rows.select("node", shingles("text").alias("shingles")), "shingle-sets")
 
 
-def _pairs_across(members: DataFrame, grouped: DataFrame, similarity: float) -> DataFrame:
-    """Possible links between components that still share a bucket."""
+def _open_documents(members: DataFrame, grouped: DataFrame) -> DataFrame:
+    """``node``, ``component``, ``sketch`` of documents in buckets that still hold several components."""
     labelled = members.join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_buckets = labelled.join(mixed.where("low <> high").select("bucket"), "bucket")
-    a, b = (open_buckets.select("bucket", *(F.col(c).alias(f"{side}_{name}") for c, name in (
-        ("node", "node"), ("component", "component"), ("n_shingles", "shingles"), ("sketch", "sketch")))) for side in "ab")
-    return (a.join(b, "bucket").where((F.col("a_component") < F.col("b_component")) & _may_link(similarity))
+    return (labelled.join(mixed.where("low <> high").select("bucket"), "bucket").groupBy("node")
+            .agg(F.first("component").alias("component"), F.first("sketch").alias("sketch")))
+
+
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles.view(np.uint64) >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+
+
+def shingle_counts(sets: DataFrame) -> np.ndarray:
+    """How often shingles occur, in 2^20 counters that shingles share by hash; the driver receives no more than these."""
+    def count(batches):
+        counts = np.zeros(1 << COUNTER_BITS, np.int64)
+        for batch in batches:
+            found = batch.column(0).flatten().to_numpy(zero_copy_only=False)
+            np.add.at(counts, _slots(found), 1)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["slot", "n"])
+
+    rows = sets.select("shingles").mapInArrow(count, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(1 << COUNTER_BITS, np.int64)
+    out[rows["slot"].to_numpy()] = rows["n"].to_numpy()
+    return out
+
+
+def rarest(shingles: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+    """The rarest shingles of a set, so many that two sets of the given similarity have one of them in common.
+
+    Similar sets share at least ``percent`` of either set, so at most the rest can come before the first common one.
+    """
+    keep = len(shingles) + percent * len(shingles) // -100 + 1
+    return shingles[np.lexsort((shingles, counts[_slots(shingles)]))[:keep]]
+
+
+def _pairs_across(opened: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Possible links between components: documents that have one of their rarest shingles in common.
+
+    Text that many documents share is frequent and so hardly ever among the rarest shingles. Members of the largest
+    component at a shingle are not paired with each other.
+    """
+    rows = sets.join(opened.select("node", "component"), "node")
+    counts = sets.sparkSession.sparkContext.broadcast(shingle_counts(rows))
+    percent = round(100 * similarity)
+
+    @F.arrow_udf("array<bigint>")
+    def rare(found: pa.Array) -> pa.Array:
+        return pa.array([rarest(s.values.to_numpy(), counts.value, percent) for s in found], pa.list_(pa.int64()))
+
+    postings = stored(rows.select("node", "component", F.size("shingles").alias("shingles"), F.explode(rare("shingles")).alias("shingle")),
+                      "rare-shingles")
+    largest = (postings.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy("shingle").agg(F.max(F.struct("n", "component")).alias("top"), F.count(F.lit(1)).alias("several"))
+               .where("several > 1").select("shingle", F.col("top.component").alias("main")))
+    met = stored(postings.join(largest, "shingle").join(opened.select("node", "sketch"), "node"), "rare-shingles")
+    a, b = (met.select("shingle", "main", *(F.col(c).alias(f"{side}_{c}") for c in ("node", "component", "shingles", "sketch")))
+            for side in "ab")
+    other = (F.col("b_component") == F.col("main")) | (F.col("a_component") < F.col("b_component"))
+    return (a.where("a_component <> main").join(b.drop("main"), "shingle").where(other & _may_link(similarity))
             .select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct())
 
 

@@ -45,6 +45,25 @@ def test_near_duplicates_match_all_pairs(documents):
     assert rows(groups, "doc_id", "n_shingles", "component_id") == sorted(((i, len(s), expected[i]) for i, s in sets.items()), key=str)
 
 
+def test_documents_of_one_template_are_not_all_paired(documents):
+    draw = random.Random(5)
+    template = [f"t{i}" for i in range(300)]
+    texts = []
+    for group in range(40):
+        own = [f"g{group}x{i}" for i in range(90)]
+        for _ in range(2):
+            own[draw.randrange(90)] = f"edit{len(texts)}"
+            texts.append(" ".join(template + own))
+    docs = documents(list(enumerate(texts)))
+    assert rows(near_duplicates.duplicate_groups(docs), "doc_id", "component_id") == sorted(((i, i // 2 * 2) for i in range(80)), key=str)
+
+    sets = docs.sparkSession.createDataFrame(
+        [(i, near_duplicates.shingle_set(text.encode(), 5).view("int64").tolist()) for i, text in enumerate(texts)], "node bigint, shingles array<bigint>")
+    sketch = F.array(*[F.lit(0).cast("bigint")] * near_duplicates.SKETCH_WORDS).alias("sketch")
+    pairs = near_duplicates._pairs_across(sets.select("node", F.col("node").alias("component"), sketch), sets, 0.8)
+    assert sorted(tuple(sorted(r)) for r in pairs.collect()) == [(i, i + 1) for i in range(0, 80, 2)]
+
+
 def test_near_duplicates_take_odd_rows(odd, empty):
     kept = near_duplicates.drop_near_duplicates(odd)
     assert kept.columns == odd.columns
