@@ -1,10 +1,11 @@
 """Quality rules with risk-controlled thresholds.
 
 Each rule rejects documents in which some measure is above a cutoff. Cutoffs are chosen per stratum (such as a
-language) on documents labelled good: from lenient to strict, a cutoff is accepted while an exact binomial test
-shows that it rejects at most a stated share of good documents. Testing in a fixed order and stopping at the
-first failure needs no correction along the order; the error level is divided by the number of rules and strata.
-With the stated confidence, all accepted cutoffs together then respect the limit.
+language) on documents labelled good: one after the other, the rules are tightened from lenient to strict while an
+exact binomial test shows that all of them together reject at most a stated share of good documents. Testing in an
+order that does not depend on the stratum's own documents and stopping at the first failure needs no correction
+along the order; the error level is divided by the number of strata. With the stated confidence, the cutoffs of
+every stratum then respect the limit.
 """
 
 from __future__ import annotations
@@ -76,33 +77,37 @@ def choose_cutoffs(holdout: DataFrame, stratum: str, good: str, rules: dict = RU
                    false_rejections: float = FALSE_REJECTIONS, confidence: float = CONFIDENCE) -> DataFrame:
     """``stratum``, ``rule``, ``cutoff`` for every certified rule, from measured documents with labels.
 
-    ``good`` is a boolean column; null and false rows are not counted. Each rule may use an equal part of
-    ``false_rejections``. A stratum with too few good documents to prove anything gets no row.
+    ``good`` is a boolean column; null and false rows are not counted. The rules share ``false_rejections``. Steps
+    that reject the fewest good documents of the other strata come first, so a rule that suits the texts badly does
+    not hold up the rest. A stratum with too few good documents to prove anything gets no row: with the default
+    limits and four strata, fewer than 436.
     """
-    counted = holdout.where(F.col(good)).groupBy(F.col(stratum).alias("stratum")).agg(
-        F.count(F.lit(1)).alias("good"),
-        *(F.array(*(F.sum((F.col(above) > c * F.col(below)).cast("bigint")) for c in cutoffs)).alias(f"r{i}")
-          for i, (above, below, cutoffs) in enumerate(rules.values())))
-    counted = stored(counted, "quality-counts")
-    level = (1 - confidence) / (len(rules) * max(1, counted.count()))
-    share = false_rejections / len(rules)
-
-    def certify(batches):
-        for batch in batches:
-            out = []
-            for row in batch.to_dict("records"):
-                for i, (rule, (_, _, cutoffs)) in enumerate(rules.items()):
-                    last = None
-                    for cutoff, rejected in zip(cutoffs, row[f"r{i}"]):
-                        if at_most(int(rejected), int(row["good"]), share) > level:
-                            break
-                        last = cutoff
-                    if last is not None:
-                        out.append((row["stratum"], rule, last))
-            yield pd.DataFrame(out, columns=["stratum", "rule", "cutoff"])
+    first = [F.lit(len(cutoffs)) - sum(F.coalesce(F.col(above) > c * F.col(below), F.lit(False)).cast("int") for c in cutoffs)
+             for above, below, cutoffs in rules.values()]
+    counted = stored(holdout.where(F.col(good)).groupBy(F.col(stratum).alias("stratum"), *(c.alias(f"first{i}") for i, c in enumerate(first)))
+                     .agg(F.count(F.lit(1)).alias("good")), "quality-counts")
+    steps = sorted(((i, k) for i, (_, _, cutoffs) in enumerate(rules.values()) for k in range(len(cutoffs))),
+                   key=lambda step: (step[1] + 1) / len(list(rules.values())[step[0]][2]))
+    rejected_by = [F.coalesce(F.sum(F.when(F.col(f"first{i}") <= k, F.col("good"))), F.lit(0)) for i, k in steps]
+    everywhere = list(counted.agg(*rejected_by).first())
+    level = (1 - confidence) / max(1, counted.select("stratum").distinct().count())
+
+    def certify(own: pd.DataFrame) -> pd.DataFrame:
+        count = own["good"].to_numpy()
+        rejects = [own[f"first{i}"].to_numpy() <= k for i, k in steps]
+        elsewhere = [total - count[mask].sum() for total, mask in zip(everywhere, rejects)]
+        rejected, reached = np.zeros(len(own), bool), {}
+        for at in np.argsort(elsewhere, kind="stable"):
+            rejected |= rejects[at]
+            if at_most(int(count[rejected].sum()), int(count.sum()), false_rejections) > level:
+                break
+            rule, cutoff = steps[at]
+            reached[rule] = cutoff
+        out = [(own["stratum"].iloc[0], rule, cutoffs[reached[i]]) for i, (rule, (_, _, cutoffs)) in enumerate(rules.items()) if i in reached]
+        return pd.DataFrame(out, columns=["stratum", "rule", "cutoff"])
 
     kind = counted.schema["stratum"].dataType.simpleString()
-    return counted.mapInPandas(certify, f"stratum {kind}, rule string, cutoff double")
+    return counted.groupBy("stratum").applyInPandas(certify, f"stratum {kind}, rule string, cutoff double")
 
 
 def judge_quality(measured: DataFrame, cutoffs: DataFrame, stratum: str, rules: dict = RULES,
