@@ -35,9 +35,17 @@ BASE_RULES = (
     SecretRule("access", r"AKIA[A-Z0-9]{12,}"),
     SecretRule("hex", r"[0-9a-f]{32,}"),
 )
-#: Key files, code-hosting and chat tokens, and signed web tokens.
+#: A private key from its BEGIN line through its END line, however its lines are broken or quoted. Where END is missing:
+#: its headers, all long runs of base64, a last short line and a checksum. Possessive repeats keep long keys off the matcher's stack.
+_KEY_BREAK = r"""[ \t"']*(?:[\r\n]|\\[rn])(?:[\s"'>|#*]|\\[rn])*+"""
+PRIVATE_KEY = (r"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+               r"(?:(?:[^-]|-(?!----))*+-----END [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+               rf"|(?:{_KEY_BREAK}(?:Proc-Type|DEK-Info|Version|Comment|Hash|Charset|MessageID): [^\r\n\\]*+)*+"
+               r"""(?:(?:[\s"'+,>|#*]|\\[rn])*+[A-Za-z0-9+/=]{40,}+)*+"""
+               rf"""(?:{_KEY_BREAK}[A-Za-z0-9+/]++=*+(?![ \t]*[^\s"'\\]))?(?:{_KEY_BREAK}=[A-Za-z0-9+/]{{4}})?)""")
+#: Private keys, code-hosting and chat tokens, and signed web tokens.
 MORE_RULES = (
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    SecretRule("private_key", PRIVATE_KEY),
     SecretRule("hosting_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     SecretRule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
