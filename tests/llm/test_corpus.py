@@ -135,6 +135,16 @@ def test_token_totals_follow_signed_changes_and_ignore_replays(spark):
     assert rows(totals.read(), "source", "lang", "tokenizer", "documents", "tokens") == [("a", "en", "bpe", 2, 5)]
 
 
+def test_language_stage_drops_texts_in_no_learned_language(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").select("doc_id", "text", "lang")
+    # Made-up texts: Finnish, letters at random, and one too short to judge.
+    finnish = "Eilen illalla kävelimme pitkään joen rannalla ja puhuimme kaupungin tulevaisuudesta"
+    texts = [(-1, finnish, "en"), (-2, finnish, None), (-3, "xqzv kjwpt zzqx vbnmq wrtpl kkjhg qqwx", "en"), (-4, "Qx.", "en"), (-5, "Qx.", None)]
+    kept = corpus_pipeline.known_language(spark, docs.unionByName(spark.createDataFrame(texts, "doc_id long, text string, lang string")), "")
+    assert rows(kept.where("doc_id < 0"), "doc_id") == [(-4,)]
+    assert kept.count() == docs.count() + 1
+
+
 def test_pipeline_stages_keep_clean_documents(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
