@@ -29,17 +29,17 @@ def _words(text: bytes) -> list[bytes]:
 
 
 def item_windows(benchmark: DataFrame, item_id: str = "item_id", text: str = "text",
-                 size: int = WINDOW_WORDS) -> DataFrame:
+                 size: int = WINDOW_WORDS, short_items: bool = True) -> DataFrame:
     """The distinct windows of each item: ``item`` (its id as text, null ids as ''), ``window``.
 
-    An item of fewer words than ``size`` is one window; one without words has none.
+    An item of fewer words than ``size`` is one window, or none without ``short_items``; one without words has none.
     """
     @F.arrow_udf("array<binary>")
     def cut(texts: pa.Array) -> pa.Array:
         out = []
         for value in utf8(texts):
             words = _words(value)
-            length = min(size, len(words))
+            length = min(size, len(words)) if short_items else size
             out.append([b" ".join(words[i:i + length]) for i in range(len(words) - length + 1)] if words else [])
         return pa.array(out, pa.list_(pa.binary()))
 
@@ -75,15 +75,16 @@ class WindowSet:
 
 def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id",
                         item_text: str = "text", size: int = WINDOW_WORDS, found: str = "benchmark_text",
-                        block_windows: int = BLOCK_WINDOWS) -> DataFrame:
+                        block_windows: int = BLOCK_WINDOWS, short_items: bool = True) -> DataFrame:
     """Add the struct ``found``: ``n_words``, ``hits`` (word ranges, end exclusive) and ``items`` (ids as text, sorted).
 
     Every row of ``docs`` returns once with its own columns; a column already named ``found`` is replaced.
-    Null and empty texts have no words and no hits. An empty benchmark hits nothing. Between blocks of a
+    Null and empty texts have no words and no hits. An empty benchmark hits nothing. ``short_items`` says whether
+    items of fewer words than ``size`` are looked for, which any text may hold by chance. Between blocks of a
     large benchmark the documents are stored, so that no task holds two blocks.
     """
     spark = docs.sparkSession
-    windows = stored(item_windows(benchmark, item_id, item_text, size), "benchmark-windows")
+    windows = stored(item_windows(benchmark, item_id, item_text, size, short_items), "benchmark-windows")
     blocks = max(1, -(-windows.count() // block_windows))
     for block in range(blocks):
         rows = windows.where(F.pmod(F.xxhash64("window"), F.lit(blocks)) == block).collect()

@@ -34,8 +34,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that contain a passage of a benchmark item."""
-    return contamination.remove_benchmark_text(docs, table(spark, folder, "benchmark")).select(*docs.columns)
+    """Drop documents that contain ten consecutive words of a benchmark item; shorter items, such as 'yes', prove nothing."""
+    return contamination.remove_benchmark_text(docs, table(spark, folder, "benchmark"), short_items=False).select(*docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -145,6 +145,13 @@ def test_language_stage_drops_texts_in_no_learned_language(spark, data_dir):
     assert kept.count() == docs.count() + 1
 
 
+def test_benchmark_stage_ignores_items_shorter_than_a_window(spark, documents, tmp_path):
+    item = "alpha beta gamma delta epsilon zeta eta theta iota kappa"
+    spark.createDataFrame([(1, "New York"), (2, item)], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = documents([(1, "We went to New York."), (2, f"So {item} it is"), (3, None)])
+    assert rows(corpus_pipeline.without_benchmark_text(spark, docs, str(tmp_path)), "doc_id") == [(1,), (3,)]
+
+
 def test_pipeline_stages_keep_clean_documents(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
