@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -51,6 +52,21 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
+def finite_vectors(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The vectors of finite numbers as matrices of doubles, one for each length, with the vectors' places in ``vectors``.
+
+    Null and empty vectors and those with a null or non-finite entry are left out.
+    """
+    lengths = pc.fill_null(pc.list_value_length(vectors), 0).to_numpy(zero_copy_only=False)
+    for length in np.unique(lengths[lengths > 0]):
+        places = np.flatnonzero(lengths == length)
+        entries = vectors.take(pa.array(places)).flatten().cast(pa.float64()).to_numpy(zero_copy_only=False)
+        matrix = entries.reshape(-1, length)
+        finite = np.isfinite(matrix).all(axis=1)
+        if finite.any():
+            yield places[finite], matrix[finite]
+
+
 def is_held_out(doc_id: str, parts: int, part: int) -> Column:
     """Whether a row belongs to fold ``part`` of ``parts``, by the CRC-32 of its id as text."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % parts == part, F.lit(False))

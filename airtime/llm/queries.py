@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtime.llm import contamination, conversations, languages, mixing, near_duplicates, quality, secret_scan, toxicity, url_filter
+from airtime.llm import (contamination, conversations, languages, mixing, near_duplicates, quality, secret_scan, similar_vectors, toxicity,
+                         url_filter, whitening)
 from airtime.llm.common import is_held_out, stored
 from airtime.llm.token_totals import TokenTotals, count_tokens, default_vocabulary
 from airtime.session import scratch_dir
@@ -101,3 +102,22 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     sized = stored(docs.select("doc_id", "source", mixing.count_words("text").alias("size")), "mix-sizes")
     return mixing.source_cuts(sized, "doc_id", "source", "size").select("doc_id", "size", "source_size", "target", "taken")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding in up to 32 whitened components, one row each, with the share of the variance that the component explains."""
+    vectors = table(spark, folder, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit_whitening(vectors)
+    shares = F.array(*(F.lit(float(v / model.total_variance)) for v in model.variances)).cast("array<double>")
+    error = whitening.identity_error(vectors, model)
+    found = whitening.whiten(vectors, model, out="w").where("w is not null")
+    return (found.select("vec_id", "w.deviation", F.posexplode("w.components").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.rows).cast("bigint").alias("n"),
+                    F.col("deviation").try_cast("bigint").alias("deviation"), "whitened",
+                    F.get(shares, F.col("place")).alias("explained"), F.lit(error).alias("identity_error")))
+
+
+def similar_embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.95 or more; the smallest id of a group is kept."""
+    groups = similar_vectors.similar_groups(table(spark, folder, "embeddings").select("vec_id", "embedding"))
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
