@@ -9,11 +9,12 @@ NTZ + interval are exact, and everything below is built from those.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-
 def _epoch_date() -> Column:
     return F.lit("1970-01-01").cast("date")
 
@@ -61,11 +62,6 @@ def floor_minute(ts: Column | str) -> Column:
     return t - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.extract(F.lit("SECOND"), t))
 
 
-def seconds_between(a: Column | str, b: Column | str) -> Column:
-    """Second boundaries crossed from ``a`` to ``b``: both truncated to whole seconds."""
-    return epoch_seconds(b) - epoch_seconds(a)
-
-
 def plus_seconds(ts: Column | str, n: int | Column) -> Column:
     n = F.lit(n) if isinstance(n, int) else n
     return _c(ts) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), n.cast("decimal(18,6)"))
@@ -82,11 +78,6 @@ def at_time(day: Column | str, hours: int, minutes: int = 0, seconds: int = 0) -
         F.lit(0), F.lit(hours), F.lit(minutes), F.lit(seconds).cast("decimal(18,6)"))
 
 
-def time_of_day(ts: Column | str) -> Column:
-    """Time since midnight as a day-time interval, fractions kept."""
-    return _c(ts) - start_of_day(ts)
-
-
 def seconds_of_day(ts: Column | str) -> Column:
     """Seconds since midnight as ``decimal(11,6)``, fractions kept."""
     t = _c(ts)
@@ -98,14 +89,11 @@ def seconds_as_double(interval_start: Column | str, interval_stop: Column | str)
     return ((epoch_micros(interval_stop) - epoch_micros(interval_start)) / 1e6).cast("double")
 
 
-def from_epoch_micros(us: Column) -> Column:
-    """Inverse of :func:`epoch_micros`."""
-    days = F.floor(us / 86400000000).cast("int")
-    rest = (us - days.cast("long") * 86400000000).cast("decimal(20,0)") / 1000000
-    return F.date_add(_epoch_date(), days).cast("timestamp_ntz") + F.make_dt_interval(
-        F.lit(0), F.lit(0), F.lit(0), rest.cast("decimal(18,6)"))
-
-
 def ntz_literal(value) -> Column:
     """A Python datetime as a ``timestamp_ntz`` literal, read from text so no zone applies."""
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
+def load_time(value: dt.datetime | None = None) -> Column:
+    """The time that stamps the rows of a load: the one given, or now in UTC. All rows, also recomputed ones, bear the same."""
+    return ntz_literal(value or dt.datetime.now(dt.timezone.utc))

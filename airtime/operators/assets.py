@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtime.functions.text import parse_source_time, text_key
-from airtime.functions.timefns import ntz_literal
+from airtime.functions.timefns import load_time
 from airtime.operators.hits import client_assets
 from airtime.schemas import ASSET_COLUMNS, ATTRIBUTES
 from airtime.sources.tables import Sources
@@ -52,12 +52,12 @@ def pivot_metadata(src: Sources, client_id: int | None = None) -> DataFrame:
             .select("asset_id", "client_id", "hit_processing_parameters_id", *ATTRIBUTES, "last_changed_utc"))
 
 
-def load_assets(src: Sources, client_id: int | None, loaded_at: dt.datetime) -> DataFrame:
+def load_assets(src: Sources, client_id: int | None, loaded_at: dt.datetime | None = None) -> DataFrame:
     """The asset table row of a client's assets: pivoted attributes, source times parsed."""
     return (pivot_metadata(src, client_id)
             .withColumn("source_start", parse_source_time("source_start"))
             .withColumn("source_stop", parse_source_time("source_stop"))
-            .withColumn("created_at", ntz_literal(loaded_at))
+            .withColumn("created_at", load_time(loaded_at))
             .select(*ASSET_COLUMNS))
 
 

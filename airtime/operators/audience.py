@@ -104,6 +104,16 @@ def audience_within(audience: DataFrame, detections: DataFrame, src: Sources) ->
                          & date_of("event_datetime").between(F.col("_from"), F.col("_to")), "left_semi")
 
 
+def audience_on_days(audience_by_day: DataFrame, detections: DataFrame) -> DataFrame:
+    """The part of an audience stored by ``day`` that falls on the days of the detections.
+
+    The days are known when the query runs, and Spark then reads no other slice. They are broadcast: a calendar day is one row.
+    """
+    last = F.greatest(date_of("local_start"), date_of("local_stop"))
+    days = detections.select(F.explode(F.sequence(date_of("local_start"), last)).alias("day")).distinct()
+    return audience_by_day.join(F.broadcast(days), "day", "left_semi").drop("day")
+
+
 def join_audience(minutes: DataFrame, audience: DataFrame) -> DataFrame:
     """Left join minute rows (with ``_aud_t``/``_aud_c``) to the audience of their minute."""
     return minutes.join(audience_by_key(audience), ["_aud_t", "_aud_c", "event_datetime"], "left")

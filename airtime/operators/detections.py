@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtime.functions.labels import flag_live, flag_prime, normalize_medal
-from airtime.functions.timefns import ntz_literal
+from airtime.functions.timefns import load_time
 from airtime.operators.hits import hit_latest_version, media_chain
 from airtime.schemas import DETECTION_COLUMNS
 from airtime.sources.tables import Sources
 
 
-def enrich_detections(src: Sources, assets_wide: DataFrame, loaded_at: dt.datetime) -> DataFrame:
+def enrich_detections(src: Sources, assets_wide: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
     """Visible current detections of the given assets, with channel, market and region, labelled.
 
     Hits meet their assets in one join. Pass a stored asset table: adaptive execution splits the hits of a
@@ -29,5 +29,5 @@ def enrich_detections(src: Sources, assets_wide: DataFrame, loaded_at: dt.dateti
             .withColumn("medal_ceremony", normalize_medal("medal_ceremony"))
             .withColumn("is_prime", flag_prime("local_start"))
             .withColumn("is_live", flag_live("start_utc", "stop_utc", "asset_source_start", "asset_source_stop"))
-            .withColumn("created_at", ntz_literal(loaded_at))
+            .withColumn("created_at", load_time(loaded_at))
             .select(*DETECTION_COLUMNS))

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtime.functions.timefns import ntz_literal
+from airtime.functions.timefns import load_time
 from airtime.schemas import HIT_COLUMNS, LOADED_HIT_COLUMNS
 from airtime.sources.tables import Sources
 
@@ -70,12 +70,12 @@ def hit_lineage(latest: DataFrame, assets: DataFrame, parameters: DataFrame, med
                     "start_utc", "stop_utc", "visible"))
 
 
-def load_hits(src: Sources, client_id: int | None, loaded_at: dt.datetime) -> DataFrame:
+def load_hits(src: Sources, client_id: int | None, loaded_at: dt.datetime | None = None) -> DataFrame:
     """Visible current detections of a client (or all clients) with channel, market and region."""
     latest = hit_latest_version(src.client_hits)
     lineage = hit_lineage(latest.where(F.col("visible")), src.assets, src.hit_processing_parameters,
                           src.media, src.markets, src.regions, client_id)
-    return (lineage.withColumn("created_at", ntz_literal(loaded_at))
+    return (lineage.withColumn("created_at", load_time(loaded_at))
             .select(*LOADED_HIT_COLUMNS))
 
 

@@ -8,6 +8,8 @@ folder under the session's checkpoint folder and return what they stored.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,11 +22,18 @@ from airtime.operators import overlaps as O
 from airtime.operators import quality as Q
 from airtime.operators import reports as R
 from airtime.operators import sheets as S
+from airtime.plans.audience_table import AudienceTable
+from airtime.plans.full_load import ExposureTables, full_load, refresh_reports, stored_counts
+from airtime.plans.incremental import MinuteState
 from airtime.plans.stages import (DEFAULT_CLIENT, DEFAULT_LOADED_AT, OTHER_CLIENT, detections, minute_rows,
                                     minutes_for, report_channels, reports)
+from airtime.schemas import MINUTE_COLUMNS
+from airtime.session import checkpoint_root, scratch_dir, stored
+from airtime.sources.delimited import write_delimited
+from airtime.sources.excel import decode_audience_workbooks
+from airtime.sources.sliced import SlicedTables
 from airtime.sources.tables import Sources
 
-
 #: Reports made before this time are compared with what is known now.
 RESTATED_AFTER = "2028-08-01 00:00:00"
 
@@ -219,7 +228,7 @@ def label_bridge_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The four report levels under the values of the label bridges, each stored as its own table."""
     src = _src(spark, folder)
     minutes = R.filter_channels(minutes_for(src, DEFAULT_CLIENT), report_channels(src))
-    return _store_levels(_store(spark, "label-bridges"), R.report_all_levels(R.bridged_labels(minutes, src.report_labels)))
+    return _store_levels(_by_client(spark, "label-bridges"), R.report_all_levels(R.bridged_labels(minutes, src.report_labels)))
 
 
 def event_peak_audience(spark: SparkSession, folder: str) -> DataFrame:
@@ -296,183 +305,175 @@ def sheet_delivery_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 # Stored stages and full loads ---------------------------------------------------------------
 
-def _store(spark: SparkSession, purpose: str):
-    from airtime.session import scratch_dir
-    from airtime.sources.store import ClientStore
+def _by_client(spark: SparkSession, purpose: str) -> SlicedTables:
+    return SlicedTables(spark, scratch_dir(spark, purpose))
+
 
-    return ClientStore(spark, scratch_dir(spark, purpose))
+def _stored(tables: SlicedTables, table: str, rows: DataFrame, client_id: int) -> DataFrame:
+    tables.replace(table, rows, [client_id])
+    return tables.read(table).where(F.col("client_id") == F.lit(client_id)).select(*rows.columns)
 
 
-def _stored(store, table: str, rows: DataFrame, client_id: int) -> DataFrame:
-    store.replace(table, rows, [client_id])
-    return store.read(table).where(F.col("client_id") == F.lit(client_id))
+def _folder_of(spark: SparkSession, purpose: str, folder: str) -> str:
+    """The output folder of a job for the tables in ``folder``, the same on every run."""
+    return f"{checkpoint_root(spark)}/airtime/{purpose}-{hashlib.sha1(folder.encode()).hexdigest()[:16]}"
 
 
 def load_hits(spark: SparkSession, folder: str) -> DataFrame:
     src = _src(spark, folder)
-    return _stored(_store(spark, "load-hits"), "hits_staging", H.load_hits(src, DEFAULT_CLIENT, DEFAULT_LOADED_AT),
+    return _stored(_by_client(spark, "load-hits"), "hits_staging", H.load_hits(src, DEFAULT_CLIENT, DEFAULT_LOADED_AT),
                    DEFAULT_CLIENT)
 
 
 def load_assets(spark: SparkSession, folder: str) -> DataFrame:
     src = _src(spark, folder)
-    return _stored(_store(spark, "load-assets"), "assets", A.load_assets(src, DEFAULT_CLIENT, DEFAULT_LOADED_AT),
+    return _stored(_by_client(spark, "load-assets"), "assets", A.load_assets(src, DEFAULT_CLIENT, DEFAULT_LOADED_AT),
                    DEFAULT_CLIENT)
 
 
 def enrich_detections(spark: SparkSession, folder: str) -> DataFrame:
     src = _src(spark, folder)
-    return _stored(_store(spark, "enrich-detections"), "detections", detections(src, DEFAULT_CLIENT),
+    return _stored(_by_client(spark, "enrich-detections"), "detections", detections(src, DEFAULT_CLIENT),
                    DEFAULT_CLIENT)
 
 
 def minute_model(spark: SparkSession, folder: str) -> DataFrame:
-    """The minute model of the default client, stored alone into an empty minute table."""
+    """The minute model of the default client, stored alone into an empty minute table.
+
+    The audience is stored by day first, so the model reads only the days of the client's detections.
+    """
     src = _src(spark, folder)
-    store = _store(spark, "minute-model")
-    store.replace("minutes", O.minute_model(minute_rows(src, DEFAULT_CLIENT)), None)
-    return store.read("minutes").where(F.col("client_id") == F.lit(DEFAULT_CLIENT))
+    tables, audience = _by_client(spark, "minute-model"), AudienceTable(spark, scratch_dir(spark, "audience"))
+    audience.load(src.audience)
+    return _stored(tables, "minutes", _client_minutes(src, tables, audience), DEFAULT_CLIENT)
+
+
+def _client_minutes(src: Sources, tables: SlicedTables, audience: AudienceTable) -> DataFrame:
+    """The default client's minutes from its stored detections and the days of the audience that these fall on."""
+    found = _stored(tables, "detections", detections(src, DEFAULT_CLIENT), DEFAULT_CLIENT)
+    return O.minute_model(AU.attach_audience(found, src.replace(audience=AU.audience_on_days(audience.read(), found))))
 
 
 def replace_client_rows(spark: SparkSession, folder: str) -> DataFrame:
     src = _src(spark, folder)
-    store = _store(spark, "replace-client")
-    store.replace("minutes", minutes_for(src, DEFAULT_CLIENT), [DEFAULT_CLIENT])
-    store.replace("minutes", minutes_for(src, OTHER_CLIENT), [OTHER_CLIENT])
-    store.replace("minutes", minutes_for(src, DEFAULT_CLIENT).limit(0), [DEFAULT_CLIENT])
-    return store.read("minutes")
+    tables = _by_client(spark, "replace-client")
+    minutes = minutes_for(src, DEFAULT_CLIENT)
+    tables.replace("minutes", minutes, [DEFAULT_CLIENT])
+    tables.replace("minutes", minutes_for(src, OTHER_CLIENT), [OTHER_CLIENT])
+    tables.replace("minutes", minutes.limit(0), [DEFAULT_CLIENT])
+    return tables.read("minutes").select(*minutes.columns)
 
 
 def build_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The four report levels of the default client, each stored as its own table."""
     src = _src(spark, folder)
-    return _store_levels(_store(spark, "build-reports"), reports(minutes_for(src, DEFAULT_CLIENT), report_channels(src)))
+    return _store_levels(_by_client(spark, "build-reports"), reports(minutes_for(src, DEFAULT_CLIENT), report_channels(src)))
 
 
-def _store_levels(store, levels: DataFrame) -> DataFrame:
+def _store_levels(tables: SlicedTables, levels: DataFrame) -> DataFrame:
     levels = levels.checkpoint(eager=True)
     for lv, name in R.LEVEL_NAMES.items():
-        store.replace(name, R.level_rows(levels, lv), [DEFAULT_CLIENT])
+        tables.replace(name, R.level_rows(levels, lv), [DEFAULT_CLIENT])
     return levels
 
 
 def full_load_client(spark: SparkSession, folder: str) -> DataFrame:
-    from airtime.plans.full_load import full_load, stored_counts
-
     src = _src(spark, folder)
-    store = _store(spark, "full-load")
-    full_load(src, store, DEFAULT_CLIENT, DEFAULT_LOADED_AT, report_channels(src))
-    return stored_counts(store, DEFAULT_CLIENT)
+    tables = ExposureTables(spark, scratch_dir(spark, "full-load"))
+    full_load(src, tables, DEFAULT_CLIENT, DEFAULT_LOADED_AT, report_channels(src))
+    return stored_counts(tables, DEFAULT_CLIENT)
 
 
 def full_load_restart(spark: SparkSession, folder: str) -> DataFrame:
-    """The full load of one client into a store named by its source: a stopped run goes on where it was."""
-    import hashlib
-
-    from airtime.plans.full_load import full_load, stored_counts
-    from airtime.session import checkpoint_root
-    from airtime.sources.store import ClientStore
-
+    """The full load of one client into the same tables on every run: one that was stopped is started again."""
     src = _src(spark, folder)
-    store = ClientStore(spark, f"{checkpoint_root(spark)}/airtime/full-load-{hashlib.sha1(folder.encode()).hexdigest()[:16]}")
-    full_load(src, store, DEFAULT_CLIENT, DEFAULT_LOADED_AT, report_channels(src))
-    return stored_counts(store, DEFAULT_CLIENT)
+    tables = ExposureTables(spark, _folder_of(spark, "full-load", folder))
+    full_load(src, tables, DEFAULT_CLIENT, DEFAULT_LOADED_AT, report_channels(src))
+    return stored_counts(tables, DEFAULT_CLIENT)
 
 
 def full_load_all_clients(spark: SparkSession, folder: str) -> DataFrame:
-    from airtime.plans.full_load import full_load, stored_counts
-
     src = _src(spark, folder)
-    store = _store(spark, "full-load-all")
-    full_load(src, store, None, DEFAULT_LOADED_AT, report_channels(src))
-    return stored_counts(store, None).where(F.col("rows") > 0)
+    tables = ExposureTables(spark, scratch_dir(spark, "full-load-all"))
+    full_load(src, tables, None, DEFAULT_LOADED_AT, report_channels(src))
+    return stored_counts(tables, None).where(F.col("rows") > 0)
 
 
 def ingest_audience_sheets(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest all workbook rows; the typed rows and the quarantine are stored as tables."""
-    rows = _src(spark, folder).audience_sheet_rows
-    winners, bad = S.ingest_audience_sheets(rows)
-    store = _store(spark, "ingest-sheets")
-    store.replace("audience_delivery", winners.withColumn("client_id", F.lit(0).cast("long")), None)
-    store.replace("audience_quarantine", bad.withColumn("client_id", F.lit(0).cast("long")), None)
-    return store.read("audience_delivery").select(*S.INGESTED_COLUMNS)
+    winners, bad = S.ingest_audience_sheets(_src(spark, folder).audience_sheet_rows)
+    stored(bad, "audience-quarantine")
+    return stored(winners.select(*S.INGESTED_COLUMNS), "audience-delivery")
 
 
 def ingest_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest raw workbooks; typed rows, unreadable rows and unreadable files are stored as tables."""
-    return _ingest_workbooks(_src(spark, folder), _store(spark, "ingest-workbooks")).select(*S.INGESTED_COLUMNS)
-
+    return _ingest_workbooks(_src(spark, folder).audience_workbooks).select(*S.INGESTED_COLUMNS)
 
-def _ingest_workbooks(src: Sources, store) -> DataFrame:
-    from airtime.sources.excel import decode_audience_workbooks
 
-    rows = decode_audience_workbooks(src.audience_workbooks).checkpoint(eager=True)
+def _ingest_workbooks(workbooks: DataFrame) -> DataFrame:
+    rows = decode_audience_workbooks(workbooks).checkpoint(eager=True)
     parsed = S.parse_audience_sheet(rows, "workbook_id")
-    winners = S.latest_delivery(parsed.where(S.is_valid_row()), ["workbook_id"], order="workbook_id")
-    unusable = rows.where("sheet is null").select("workbook", "workbook_id", "modified_utc")
-    for table, part in (("audience_delivery", winners), ("audience_quarantine", S.quarantine(parsed)),
-                        ("workbook_quarantine", unusable)):
-        store.replace(table, part.withColumn("client_id", F.lit(0).cast("long")), None)
-    return store.read("audience_delivery")
+    stored(S.quarantine(parsed), "audience-quarantine")
+    stored(rows.where("sheet is null").select("workbook", "workbook_id", "modified_utc"), "workbook-quarantine")
+    return stored(S.latest_delivery(parsed.where(S.is_valid_row()), ["workbook_id"], order="workbook_id"), "audience-delivery")
 
 
 def refresh_reports_from_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Merge delivered workbooks into the audience, then rebuild the default client's minutes and reports."""
     src = _src(spark, folder)
-    store = _store(spark, "nightly")
-    merged = S.upsert_audience(src.audience, _ingest_workbooks(src, store))
-    store.replace("audience", merged.withColumn("client_id", F.lit(0).cast("long")), None)
-    src = src.replace(audience=store.read("audience").drop("client_id"))
-    minutes = _stored(store, "minutes", minutes_for(src, DEFAULT_CLIENT), DEFAULT_CLIENT)
-    return _store_levels(store, reports(minutes, report_channels(src)))
+    tables, audience = _by_client(spark, "nightly"), AudienceTable(spark, scratch_dir(spark, "audience"))
+    audience.load(S.normal_audience(src.audience))
+    audience.merge(_ingest_workbooks(src.audience_workbooks))
+    minutes = _stored(tables, "minutes", _client_minutes(src, tables, audience), DEFAULT_CLIENT)
+    return _store_levels(tables, reports(minutes, report_channels(src)))
 
 
 def reload_and_refresh_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Reload the default client into a store of all clients, then rebuild the reports of all of them.
+    """Reload the default client into tables of all clients, then rebuild the reports of all of them.
 
-    The store starts with every client as known at the cutoff. Other clients may lose minutes to the reloaded one.
+    The tables start with every client as known at the cutoff. Other clients may lose minutes to the reloaded one.
     """
-    from airtime.plans.full_load import full_load, refresh_reports
-
     src = _src(spark, folder)
-    store = _store(spark, "reload")
+    tables = ExposureTables(spark, scratch_dir(spark, "reload"))
     known = src.client_hits.where(F.col("inserted_utc") < F.lit(RESTATED_AFTER).cast("timestamp_ntz"))
-    full_load(src.replace(client_hits=known), store, None, DEFAULT_LOADED_AT, report_channels(src))
-    full_load(src, store, DEFAULT_CLIENT, DEFAULT_LOADED_AT, report_channels(src))
-    return refresh_reports(store, report_channels(src))
+    full_load(src.replace(client_hits=known), tables, None, DEFAULT_LOADED_AT, report_channels(src))
+    full_load(src, tables, DEFAULT_CLIENT, DEFAULT_LOADED_AT, report_channels(src))
+    return refresh_reports(tables, report_channels(src))
+
+
+def incremental_minute_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The default client's minute model as known at the cutoff, brought up to date with what was delivered since."""
+    src = _src(spark, folder)
+    state = MinuteState(spark, scratch_dir(spark, "minute-refresh"), DEFAULT_CLIENT)
+    delivered = F.col("inserted_utc") < F.lit(RESTATED_AFTER).cast("timestamp_ntz")
+    state.apply(src, src.client_hits.where(delivered))
+    state.apply(src, src.client_hits.where(~delivered))
+    return state.minutes()
 
 
 def upsert_audience(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge ingested workbook audience into the audience table and store the result."""
+    """Merge ingested workbook audience into the stored audience table."""
     src = _src(spark, folder)
     winners, _ = S.ingest_audience_sheets(src.audience_sheet_rows)
-    merged = S.upsert_audience(src.audience, winners)
-    store = _store(spark, "upsert-audience")
-    store.replace("audience", merged.withColumn("client_id", F.lit(0).cast("long")), None)
-    return store.read("audience").drop("client_id")
+    audience = AudienceTable(spark, scratch_dir(spark, "audience"))
+    audience.load(S.normal_audience(src.audience))
+    audience.merge(stored(winners, "audience-delivery"))
+    return audience.read().drop("day")
 
 
 def copy_sheets_to_text(spark: SparkSession, folder: str) -> DataFrame:
     """Write Sheet1 of every workbook as quoted delimited text, one folder per workbook; returns the lines."""
-    from airtime.session import scratch_dir
-    from airtime.sources.delimited import publish_delimited
-
     rows = _src(spark, folder).audience_sheet_rows.where(F.col("sheet") == S.DATA_SHEET)
-    out = scratch_dir(spark, "sheet-text")
-    publish_delimited(spark, rows, out, columns=S.CELLS, partition_by="workbook")
+    write_delimited(rows, _folder_of(spark, "sheet-text", folder), columns=S.CELLS, partition_by="workbook")
     return S.sheet_lines(rows)
 
 
 def export_minutes_delimited(spark: SparkSession, folder: str) -> DataFrame:
     """Export the default client's minute model as quoted delimited text."""
-    from airtime.schemas import MINUTE_COLUMNS
-    from airtime.session import scratch_dir
-    from airtime.sources.delimited import current_export, publish_delimited
-
-    minutes = minutes_for(_src(spark, folder), DEFAULT_CLIENT)
-    out = scratch_dir(spark, "minutes-text")
-    publish_delimited(spark, minutes, out, columns=MINUTE_COLUMNS)
-    return spark.read.text(current_export(spark, out)).withColumnRenamed("value", "line")
+    out = _folder_of(spark, "minutes-text", folder)
+    write_delimited(minutes_for(_src(spark, folder), DEFAULT_CLIENT), out, columns=MINUTE_COLUMNS)
+    return spark.read.text(out).withColumnRenamed("value", "line")
 
 
 # Estimates -----------------------------------------------------------------------------------

@@ -1,44 +1,21 @@
-"""Delimited text output, published as a whole so that a repeated run replaces the previous one."""
+"""Delimited text output."""
 
 from __future__ import annotations
 
-import json
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from airtime.operators.sheets import delimited_line
-from airtime.session import new_token
-from airtime.sources.store import _FS
 
 
 def write_delimited(df: DataFrame, path: str, columns: list[str] | None = None, partition_by: str | None = None,
                     sep: str = ",") -> None:
     """Write rows as ``.txt`` lines, every cell quoted, backslash-escaped, no header line.
 
-    ``path`` must not exist yet. With ``partition_by`` each value gets its own folder.
+    What an earlier run wrote to ``path`` is replaced. With ``partition_by`` each value gets its own folder.
     """
     cols = columns or [c for c in df.columns if c != partition_by]
     lines = df.select(*([partition_by] if partition_by else []), delimited_line(cols, sep).alias("value"))
-    writer = lines.write
+    writer = lines.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.text(path)
-
-
-def publish_delimited(spark: SparkSession, df: DataFrame, root: str, **options) -> str:
-    """Write a new version of a delimited export under ``root`` and make it current; returns its folder."""
-    fs = _FS(spark)
-    token = new_token()
-    folder = f"{root.rstrip('/')}/gen={token}"
-    write_delimited(df, folder, **options)
-    fs.publish_text(f"{root.rstrip('/')}/manifest/{token}.json", json.dumps({"current": f"gen={token}"}))
-    return folder
-
-
-def current_export(spark: SparkSession, root: str) -> str | None:
-    """The folder of the newest published export under ``root``."""
-    fs = _FS(spark)
-    names = [n for n in fs.list_names(f"{root.rstrip('/')}/manifest") if n.endswith(".json")]
-    if not names:
-        return None
-    return f"{root.rstrip('/')}/" + json.loads(fs.read_text(f"{root.rstrip('/')}/manifest/{names[-1]}"))["current"]

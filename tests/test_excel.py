@@ -8,7 +8,7 @@ import zipfile
 from pyspark.sql import functions as F
 
 from airtime.plans import jobs
-from airtime.sources.excel import AUDIENCE_HEADER, decode_audience_workbooks, scan_excel
+from airtime.sources.excel import AUDIENCE_HEADER, copy_excel_to_text, decode_audience_workbooks, scan_excel
 
 _NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" ' \
       'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
@@ -62,6 +62,29 @@ def test_scan_reads_sheet1_of_every_workbook(spark):
                    ("b.xlsx", 2, "T2", "10:01:00", "")]
 
 
+def test_a_broken_workbook_is_reported_and_a_second_copy_leaves_the_same_lines(spark):
+    folder, out = tempfile.mkdtemp(prefix="airtime-xlsx-"), tempfile.mkdtemp(prefix="airtime-text-")
+    for name in ("a", "b"):
+        _write_workbook(f"{folder}/{name}.xlsx", {"Sheet1": [AUDIENCE_HEADER, [name, "T1", "C1", "2028-07-23", "00:00", "9", "1", "2"]]})
+    _write_workbook(f"{folder}/notes.xlsx", {"Notes": [["x"]]})
+    with open(f"{folder}/b.xlsx", "rb") as whole, open(f"{folder}/cut.xlsx", "wb") as cut:
+        cut.write(whole.read()[:300])
+    lines = [f'"{name}","T1","C1","2028-07-23","00:00","9","1","2"' for name in ("a", "b")]
+    for _ in range(2):
+        broken = copy_excel_to_text(spark, folder, f"{out}/copy")
+        assert [r.workbook.rsplit("/", 1)[-1] for r in broken.collect()] == ["cut.xlsx"]
+        assert sorted(r.value for r in spark.read.text(f"{out}/copy").collect()) == lines
+
+
+def test_a_number_out_of_range_blanks_only_its_cell(spark):
+    header = [("str", h) for h in AUDIENCE_HEADER]
+    content = _typed_workbook([header, [1, ("str", "fr"), ("str", "c1"), 46960, "0.5", "1E+25", "2", "x"]])
+    files = spark.createDataFrame([(1, "a.xlsx", content)], "workbook_id long, path string, content binary").withColumn(
+        "modified_utc", F.lit("2028-08-01 00:00:00").cast("timestamp_ntz"))
+    row = decode_audience_workbooks(files).first()
+    assert (row.sheet_row, row.time_minute, row.average_audience, row.tv_rating, row.share) == (2, "12:00:00", None, "2.0000", None)
+
+
 def _typed_workbook(rows, sheet="Sheet1"):
     """A made-up workbook of typed cells: each cell is (type, value), a number without a type, or None."""
     body = "".join("<row>" + "".join(

@@ -3,7 +3,11 @@
 from pyspark.sql import functions as F
 
 from airtime.operators.reports import ALL_LEVEL_COLUMNS, report_restatements
+from airtime.plans import full_load as FL
 from airtime.plans import jobs
+from airtime.plans.stages import DEFAULT_CLIENT, OTHER_CLIENT
+from airtime.session import scratch_dir
+from airtime.sources.tables import Sources
 
 
 def _level(spark, *rows):
@@ -21,8 +25,8 @@ def test_only_differing_report_rows_are_restated(spark):
 
 
 def test_reloaded_store_counts_no_minute_twice(spark, data_dir, monkeypatch):
-    stores, original = [], jobs._store
-    monkeypatch.setattr(jobs, "_store", lambda *a: stores.append(original(*a)) or stores[-1])
+    stores, original = [], jobs.ExposureTables
+    monkeypatch.setattr(jobs, "ExposureTables", lambda *a: stores.append(original(*a)) or stores[-1])
     levels = jobs.reload_and_refresh_reports(spark, f"{data_dir}/odd")
     assert levels.select("client_id").distinct().count() > 1
     minutes = stores[0].read("minutes").where("market_name is not null and channel is not null")
@@ -35,3 +39,24 @@ def test_workbook_audience_reaches_the_reports(spark, data_dir):
     merged = jobs.refresh_reports_from_workbooks(spark, f"{data_dir}/odd")
     hours = [df.where("level = 0").agg(F.sum("hours_sum"), F.sum("viewer_hours_sum")).first() for df in (plain, merged)]
     assert hours[1][1] >= hours[0][1] > 0
+
+
+def test_a_client_loaded_during_a_refresh_keeps_its_reports(spark, data_dir, monkeypatch):
+    src = Sources(spark, f"{data_dir}/odd")
+    tables = FL.ExposureTables(spark, scratch_dir(spark, "test-refresh"))
+    FL.full_load(src, tables, DEFAULT_CLIENT)
+    build, waiting = FL.report_all_levels, [OTHER_CLIENT]
+
+    def overtaken(rows):
+        levels = build(rows).checkpoint(eager=True)
+        if waiting:
+            FL.full_load(src, tables, waiting.pop())
+        return levels
+
+    monkeypatch.setattr(FL, "report_all_levels", overtaken)
+    FL.refresh_reports(tables, None)
+    monkeypatch.undo()
+    expected = build(FL.report_input(tables.read("minutes"), None)).where("level = 3 ").drop("level")
+    stored = tables.read("report_event").select(*[c for c in expected.columns if c in tables.read("report_event").columns])
+    assert {r.client_id for r in stored.select("client_id").distinct().collect()} == {DEFAULT_CLIENT, OTHER_CLIENT}
+    assert sorted(map(repr, stored.collect())) == sorted(map(repr, expected.select(*stored.columns).collect()))

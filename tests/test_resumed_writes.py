@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from airtime.functions.text import parse_decimal_cell
-from airtime.plans.full_load import full_load
+from airtime.plans.full_load import ExposureTables, full_load
 from airtime.plans.incremental import MinuteState
 from airtime.plans.stages import DEFAULT_LOADED_AT, OTHER_CLIENT, minutes_for, report_channels
 from airtime.session import scratch_dir
+from airtime.sources.sliced import SlicedTables
 from airtime.sources.store import ClientStore, SliceConflict
 from airtime.sources.tables import Sources
 from tests.test_full_load import CLIENT, _snapshot, _Stop
@@ -44,12 +45,12 @@ def test_two_writers_keep_each_others_slices(spark):
 
 
 def test_client_loaded_between_stop_and_resume_stays(spark, src, monkeypatch):
-    plain = ClientStore(spark, scratch_dir(spark, "test-between-plain"))
+    plain = ExposureTables(spark, scratch_dir(spark, "test-between-plain"))
     channels = report_channels(src)
     full_load(src, plain, OTHER_CLIENT, DEFAULT_LOADED_AT, channels)
     full_load(src, plain, CLIENT, DEFAULT_LOADED_AT, channels)
-    store = ClientStore(spark, scratch_dir(spark, "test-between"))
-    original = ClientStore.replace
+    store = ExposureTables(spark, scratch_dir(spark, "test-between"))
+    original = SlicedTables.replace
 
     def stop(self, name, *args):
         if name == "detections":
@@ -57,7 +58,7 @@ def test_client_loaded_between_stop_and_resume_stays(spark, src, monkeypatch):
         return original(self, name, *args)
 
     with monkeypatch.context() as patch, pytest.raises(_Stop):
-        patch.setattr(ClientStore, "replace", stop)
+        patch.setattr(SlicedTables, "replace", stop)
         full_load(src, store, CLIENT, DEFAULT_LOADED_AT, channels)
     full_load(src, store, OTHER_CLIENT, DEFAULT_LOADED_AT, channels)
     full_load(src, store, CLIENT, DEFAULT_LOADED_AT, channels)
