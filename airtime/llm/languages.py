@@ -8,15 +8,14 @@ largest corrected share decides.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtime.llm.common import LETTERS_AND_DIGITS, sample_per_label, stored, utf8
+from airtime.llm.common import LETTERS_AND_DIGITS, is_held_out, sample_per_label, stored, utf8
 
 GRAM_BYTES = 5
 SLOT_BITS = 20
@@ -25,9 +24,12 @@ TRAINING_DOCS = 5_000
 #: An n-gram belongs to a language if it makes up at least this share of the language's n-grams.
 LEAST_SHARE = 2e-6
 UNDETERMINED = "und"
+#: A language with fewer held-out documents has no least score, so that no document labelled with it is rejected.
+JUDGED_DOCS = 20
+#: So many n-grams more are taken to be known in any text when scores are judged: a few unknown ones prove nothing.
+GRAMS_IN_DOUBT = 9
 
 _DIGITS_OUT = bytes(32 if 48 <= b <= 57 else LETTERS_AND_DIGITS[b] for b in range(256))
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def grams(text: str) -> np.ndarray:
@@ -64,12 +66,13 @@ class LanguageFilters:
                 hits[64 * word + bit] = np.count_nonzero(both & np.uint64(1 << bit))
         return np.clip((hits / len(first) - self.false_rates) / (1 - self.false_rates), 0, 1)
 
-    def decide(self, text: str | None) -> tuple[str, float]:
-        if not text or not _LETTER.search(text):
-            return UNDETERMINED, 0.0
+    def decide(self, text: str | None) -> tuple[str, float, int]:
+        """Language, score and number of n-grams."""
+        if not text or not any(map(str.isalpha, text)):
+            return UNDETERMINED, 0.0, 0
         shares = self.shares(text)
         best = int(shares.argmax())
-        return self.languages[best], float(shares[best])
+        return self.languages[best], float(shares[best]), len(grams(text))
 
 
 def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
@@ -119,18 +122,58 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
 
 
 def identify_language(docs: DataFrame, filters: LanguageFilters, text: str = "text", out: str = "language") -> DataFrame:
-    """Add the struct ``out``: ``lang`` and ``score``, the corrected share of the text's n-grams known in it.
+    """Add the struct ``out``: ``lang``, ``score``, the corrected share of the text's n-grams known in it, and ``grams``, their number.
 
     A null text and one without a letter are ``und`` with score 0. Between equal shares, the language with more
     training documents wins. Every row returns once; a column already named ``out`` is replaced.
     """
     known = docs.sparkSession.sparkContext.broadcast(filters)
 
-    @F.arrow_udf("struct<lang:string,score:double>")
+    @F.arrow_udf("struct<lang:string,score:double,grams:bigint>")
     def identify(texts: pa.Array) -> pa.Array:
         found = [known.value.decide(value.decode()) for value in utf8(texts)]
         return pa.StructArray.from_arrays([pa.array([x[0] for x in found], pa.string()),
-                                           pa.array([x[1] for x in found], pa.float64())], ["lang", "score"])
+                                           pa.array([x[1] for x in found], pa.float64()),
+                                           pa.array([x[2] for x in found], pa.int64())], ["lang", "score", "grams"])
 
     # A filter on the result would otherwise run the function a second time.
     return docs.withColumn(out, identify.asNondeterministic()(F.col(text)))
+
+
+def _at_best(found: str) -> Column:
+    """The score if some unknown n-grams were known after all."""
+    n = F.col(f"{found}.grams")
+    return (F.col(f"{found}.score") * n + GRAMS_IN_DOUBT) / (n + GRAMS_IN_DOUBT)
+
+
+def least_scores(held_out: DataFrame, filters: LanguageFilters, text: str = "text", lang: str = "lang") -> dict[str, float]:
+    """For each language with enough labelled documents, two fifths of the score that 19 of 20 of them reach.
+
+    Takes documents that the filters were not built from. One row per language reaches the driver.
+    """
+    scored = identify_language(held_out.select(F.col(text).alias("text"), F.col(lang).alias("lang")), filters, out="found")
+    found = (scored.where(F.col("lang").isNotNull() & (F.col("found.grams") > 0)).groupBy("lang")
+             .agg(F.count(F.lit(1)).alias("n"), F.percentile_approx(_at_best("found"), 0.05, 10_000).alias("low")))
+    return {r["lang"]: 0.4 * r["low"] for r in found.where(F.col("n") >= JUDGED_DOCS).collect()}
+
+
+def keep_known_languages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
+    """Drop documents in none of the languages that labels teach, and fill in missing labels.
+
+    A document goes if it is null or has no letter, or if its best language knows fewer of its n-grams than that language's
+    least score. Two kinds of document are given the benefit of the doubt: very short ones, and those labelled with a language
+    that has too few labelled documents to set a least score. Without a least score of any language, only the first kind goes.
+    Rows without an id are judged like others. All columns are kept.
+    """
+    held_out = is_held_out(doc_id, 4, 2)
+    filters = fit_languages(docs.where(~held_out), text, lang)
+    least = least_scores(docs.where(held_out), filters, text, lang)
+    found = identify_language(docs.select(F.struct("*").alias("doc")).select("doc", F.col("doc")[text].alias("text")), filters, out="found")
+    label = F.col("doc")[lang]
+    needed = F.lit(min(least.values(), default=0.0))
+    for language, low in least.items():
+        needed = F.when(F.col("found.lang") == language, low).otherwise(needed)
+    unjudged = F.coalesce(~label.isin(list(least)), F.lit(False))
+    known = (_at_best("found") >= needed) | unjudged
+    return (found.where((F.col("found.lang") != UNDETERMINED) & known)
+            .select(F.col("doc").withField(lang, F.coalesce(label, "found.lang")).alias("doc")).select("doc.*"))

@@ -11,8 +11,8 @@ Buckets of heavily copied text can hold a large part of a corpus, so pairs are n
 1. Documents with equal sets are one class, and only one document of a class goes on.
 2. In each bucket, every document is compared with one hub, the one that shares most buckets with others.
 3. Documents of buckets that the hub does not connect are compared across components if they have one of their
-   rarest shingles in common, which every similar pair has. A bit sketch gives a lower bound of the difference
-   between two sets and discards pairs that cannot be similar enough before they become rows. No link is lost by it.
+   rarest shingles in common, which every similar pair has. Its place in both sets, and a bit sketch of each, bound how much
+   the two can share and discard pairs before they become rows. No link is lost by it.
 """
 
 from __future__ import annotations
@@ -241,8 +241,11 @@ def rarest(shingles: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray
 def _pairs_across(opened: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Possible links between components: documents that have one of their rarest shingles in common.
 
-    Text that many documents share is frequent and so hardly ever among the rarest shingles. Members of the largest
-    component at a shingle are not paired with each other.
+    Of two similar documents, the smaller has their rarest common shingle among still fewer of its own: it cannot lack more
+    than the two sets may differ in. Text that many documents share is frequent, so it is hardly ever among those few, and
+    only they are looked up. Where two documents meet, the shingles left after that place bound what else they can share; at
+    their rarest common shingle this is exact. Neither test loses a similar pair. Members of the largest component at a
+    shingle are not paired with each other.
     """
     rows = sets.join(opened.select("node", "component"), "node")
     counts = sets.sparkSession.sparkContext.broadcast(shingle_counts(rows))
@@ -252,17 +255,23 @@ def _pairs_across(opened: DataFrame, sets: DataFrame, similarity: float) -> Data
     def rare(found: pa.Array) -> pa.Array:
         return pa.array([rarest(s.values.to_numpy(), counts.value, percent) for s in found], pa.list_(pa.int64()))
 
-    postings = stored(rows.select("node", "component", F.size("shingles").alias("shingles"), F.explode(rare("shingles")).alias("shingle")),
-                      "rare-shingles")
+    postings = stored(rows.select("node", "component", F.size("shingles").alias("shingles"),
+                                  F.posexplode(rare("shingles")).alias("place", "shingle")), "rare-shingles")
     largest = (postings.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))
                .groupBy("shingle").agg(F.max(F.struct("n", "component")).alias("top"), F.count(F.lit(1)).alias("several"))
                .where("several > 1").select("shingle", F.col("top.component").alias("main")))
-    met = stored(postings.join(largest, "shingle").join(opened.select("node", "sketch"), "node"), "rare-shingles")
-    a, b = (met.select("shingle", "main", *(F.col(c).alias(f"{side}_{c}") for c in ("node", "component", "shingles", "sketch")))
+    met = stored(postings.join(largest, "shingle").join(opened.select("node", "sketch"), "node")
+                 .withColumn("is_main", F.col("component") == F.col("main")), "rare-shingles")
+    a, b = (met.select("shingle", *(F.col(c).alias(f"{side}_{c}") for c in ("node", "component", "shingles", "place", "sketch", "is_main")))
             for side in "ab")
-    other = (F.col("b_component") == F.col("main")) | (F.col("a_component") < F.col("b_component"))
-    return (a.where("a_component <> main").join(b.drop("main"), "shingle").where(other & _may_link(similarity))
-            .select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct())
+    # With equal sizes, two sets of n shingles share at least 2 n p / (100 + p).
+    a = a.where((100 + percent) * (F.col("a_shingles") - F.col("a_place")) >= 2 * percent * F.col("a_shingles"))
+    left = F.least(F.col("a_shingles") - F.col("a_place"), F.col("b_shingles") - F.col("b_place"))
+    may_link = ((F.col("a_component") != F.col("b_component")) & (F.col("a_shingles") <= F.col("b_shingles"))
+                & ((100 + percent) * left >= percent * (F.col("a_shingles") + F.col("b_shingles"))) & _may_link(similarity))
+    pairs = (a.where("not a_is_main").join(b, "shingle").where(may_link)
+             .unionByName(a.where("a_is_main").join(b.where("not b_is_main"), "shingle").where(may_link)))
+    return pairs.select(F.greatest("a_node", "b_node").alias("a"), F.least("a_node", "b_node").alias("b")).distinct()
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from airtime.llm import conversations, mixing, near_duplicates
+from airtime.llm import conversations, languages, mixing, near_duplicates
 from airtime.llm.token_totals import TokenTotals, count_tokens, default_vocabulary
 from airtime.session import scratch_dir
 from tests.llm.test_filters import rows
@@ -64,6 +64,36 @@ def test_documents_of_one_template_are_not_all_paired(documents):
     assert sorted(tuple(sorted(r)) for r in pairs.collect()) == [(i, i + 1) for i in range(0, 80, 2)]
 
 
+def _templated(documents: int) -> list[str]:
+    """Made-up documents of one template, each with 9 to 14% words of its own at a place of its own; every tenth has a near copy."""
+    draw = random.Random(documents)
+    texts = []
+    for i in range(documents):
+        words, own = [f"t{k}" for k in range(1000)], draw.randrange(90, 140)
+        at = draw.randrange(1000 - own)
+        words[at:at + own] = [f"d{i}x{k}" for k in range(own)]
+        texts.append(" ".join(words))
+        if i % 10 == 0:
+            texts.append(" ".join([*words, "end"]))
+    return texts
+
+
+def test_pairs_of_a_template_grow_no_faster_than_its_documents(documents, monkeypatch):
+    confirmed, compared = near_duplicates._confirmed, []
+    monkeypatch.setattr(near_duplicates, "_confirmed", lambda pairs, *a: compared.append(pairs) or confirmed(pairs, *a))
+    found = {}
+    for size in (100, 200, 400):
+        texts = _templated(size)
+        sets = {i: frozenset(tuple(t.split()[k:k + 3]) for k in range(len(t.split()) - 2)) for i, t in enumerate(texts)}
+        compared.clear()
+        groups = near_duplicates.duplicate_groups(documents(list(enumerate(texts))), shingle_words=3, similarity=0.85)
+        got = {r["doc_id"]: r["component_id"] for r in groups.collect()}
+        if size == 100:
+            assert got == smallest_reachable(sets, 85)
+        found[size] = sum(pairs.count() for pairs in compared)
+    assert found[400] <= 5 * found[100] and found[400] <= 4 * 440
+
+
 def test_near_duplicates_take_odd_rows(odd, empty):
     kept = near_duplicates.drop_near_duplicates(odd)
     assert kept.columns == odd.columns
@@ -141,8 +171,27 @@ def test_language_stage_drops_texts_in_no_learned_language(spark, data_dir):
     finnish = "Eilen illalla kävelimme pitkään joen rannalla ja puhuimme kaupungin tulevaisuudesta"
     texts = [(-1, finnish, "en"), (-2, finnish, None), (-3, "xqzv kjwpt zzqx vbnmq wrtpl kkjhg qqwx", "en"), (-4, "Qx.", "en"), (-5, "Qx.", None)]
     kept = corpus_pipeline.known_language(spark, docs.unionByName(spark.createDataFrame(texts, "doc_id long, text string, lang string")), "")
-    assert rows(kept.where("doc_id < 0"), "doc_id") == [(-4,)]
-    assert kept.count() == docs.count() + 1
+    assert rows(kept.where("doc_id < 0"), "doc_id") == [(-4,), (-5,)]
+    assert kept.count() == docs.count() + 2 and kept.where("lang is null").count() == 0
+
+
+def test_language_stage_keeps_a_handful_of_documents_in_a_new_language(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").select("doc_id", "text", "lang")
+    # Made-up labelled texts in Finnish, and an unlabelled one in Polish.
+    finnish = ["Eilen illalla kävelimme pitkään joen rannalla ja puhuimme kaupungin tulevaisuudesta.",
+               "Huomenna aamulla lähdemme metsään keräämään sieniä ja marjoja.", "Lapset leikkivät pihalla koko päivän, vaikka satoi.",
+               "Kirjastossa on hiljaista, ja ikkunasta näkyy järvi.", "Talvella aurinko laskee varhain.", "Hän osti torilta leipää ja juustoa."]
+    polish = "Wczoraj wieczorem poszliśmy do kina, ale film był bardzo długi i nudny, więc wróciliśmy do domu."
+    texts = [(-i, text, "fi") for i, text in enumerate(finnish, 1)] + [(-9, polish, None)]
+    kept = corpus_pipeline.known_language(spark, docs.unionByName(spark.createDataFrame(texts, "doc_id long, text string, lang string")), "")
+    assert rows(kept.where("doc_id < 0"), "doc_id", "lang") == [(-i, "fi") for i in range(1, 7)]
+    assert kept.count() == docs.count() + 6
+
+
+def test_digits_and_number_signs_are_no_letters(documents):
+    table = documents([(1, "½ ² Ⅳ 12"), (2, "ª")])
+    found = languages.identify_language(table, languages.fit_languages(documents([(1, "one two one two")])))
+    assert rows(found.where("language.lang = 'und'"), "doc_id") == [(1,)]
 
 
 def test_benchmark_stage_ignores_items_shorter_than_a_window(spark, documents, tmp_path):
