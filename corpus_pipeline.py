@@ -13,19 +13,9 @@ from airtime.llm import contamination, languages, mixing, near_duplicates, secre
 from airtime.llm.common import stored
 from airtime.llm.queries import table
 
-#: A text whose n-grams are known to its best language by a smaller share is in none of the learned languages. Labelled
-#: documents score 0.35 or more, also those that are mostly keys and numbers; texts in other languages stay below 0.16.
-LEAST_SCORE = 0.25
-#: Texts of fewer characters have too few n-grams to speak against their label.
-SHORT_TEXT = 20
-
-
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in none of the learned languages; fill in a missing language."""
-    found = languages.identify_language(docs, languages.fit_languages(docs), out="_language")
-    known = (F.col("_language.score") >= LEAST_SCORE) | (F.col("lang").isNotNull() & (F.length("text") < SHORT_TEXT))
-    return (found.where((F.col("_language.lang") != languages.UNDETERMINED) & known)
-            .withColumn("lang", F.coalesce("lang", "_language.lang")).select(*docs.columns))
+    return languages.keep_known_languages(docs)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
