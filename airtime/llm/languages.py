@@ -147,14 +147,14 @@ def _at_best(found: str) -> Column:
 
 
 def least_scores(held_out: DataFrame, filters: LanguageFilters, text: str = "text", lang: str = "lang") -> dict[str, float]:
-    """For each language with enough labelled documents, two fifths of the score that 19 of 20 of them reach.
+    """For each language with enough labelled documents, two fifths of their median score.
 
     Takes documents that the filters were not built from. One row per language reaches the driver.
     """
     scored = identify_language(held_out.select(F.col(text).alias("text"), F.col(lang).alias("lang")), filters, out="found")
     found = (scored.where(F.col("lang").isNotNull() & (F.col("found.grams") > 0)).groupBy("lang")
-             .agg(F.count(F.lit(1)).alias("n"), F.percentile_approx(_at_best("found"), 0.05, 10_000).alias("low")))
-    return {r["lang"]: 0.4 * r["low"] for r in found.where(F.col("n") >= JUDGED_DOCS).collect()}
+             .agg(F.count(F.lit(1)).alias("n"), F.percentile_approx(_at_best("found"), 0.5, 10_000).alias("median")))
+    return {r["lang"]: 0.4 * r["median"] for r in found.where(F.col("n") >= JUDGED_DOCS).collect()}
 
 
 def keep_known_languages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
