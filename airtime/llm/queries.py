@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from airtime.llm import (contamination, conversations, languages, mixing, near_duplicates, quality, secret_scan, similar_vectors, toxicity,
                          url_filter, whitening)
 from airtime.llm.common import is_held_out, stored
-from airtime.llm.token_totals import TokenTotals, count_tokens, default_vocabulary
-from airtime.session import scratch_dir
 
 #: Address rules as host, path and verdict.
 URL_RULES = (("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
@@ -89,14 +87,6 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("l.lang").alias("lang_pred"), F.col("l.score").alias("score"))
 
 
-def token_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer, from one committed batch with all documents."""
-    totals = TokenTotals(spark, scratch_dir(spark, "token-totals"))
-    inserted = table(spark, folder, "documents").select(F.lit(1).alias("sign"), "text", "source", "lang")
-    totals.commit("documents", inserted, "byte_bpe_50k", count_tokens(spark, default_vocabulary()))
-    return totals.read()
-
-
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix of one and a half times the corpus takes of each document, by source weights."""
     docs = table(spark, folder, "documents")

@@ -71,7 +71,7 @@ class TokenTotals:
         (counted.groupBy("source", "lang").agg(F.sum("sign").alias("documents"),
                                                F.sum(F.col("sign") * F.col("tokens")).alias("tokens"))
          .select("source", "lang", F.lit(tokenizer).alias("tokenizer"), "documents", "tokens")
-         .coalesce(1).write.parquet(f"{self.root}/changes/{attempt}"))
+         .write.parquet(f"{self.root}/changes/{attempt}"))
         self.files.publish_text(f"{self.root}/commits/{name}~{attempt}", "")
 
     def read(self) -> DataFrame:
