@@ -89,6 +89,15 @@ def seconds_as_double(interval_start: Column | str, interval_stop: Column | str)
     return ((epoch_micros(interval_stop) - epoch_micros(interval_start)) / 1e6).cast("double")
 
 
+def from_epoch_micros(us: Column | str) -> Column:
+    """Inverse of :func:`epoch_micros`."""
+    us = _c(us)
+    days = F.floor(us / 86400000000).cast("int")
+    rest = (us - days.cast("long") * 86400000000).cast("decimal(20,0)") / 1000000
+    return F.date_add(_epoch_date(), days).cast("timestamp_ntz") + F.make_dt_interval(
+        F.lit(0), F.lit(0), F.lit(0), rest.cast("decimal(18,6)"))
+
+
 def ntz_literal(value) -> Column:
     """A Python datetime as a ``timestamp_ntz`` literal, read from text so no zone applies."""
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

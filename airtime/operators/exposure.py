@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from airtime.functions.labels import LIVE, PRIME
 from airtime.functions.measures import per_hour
+from airtime.functions.text import text_key
 from airtime.functions.timefns import date_of, epoch_micros, floor_minute, seconds_as_double
 
 
@@ -123,3 +124,23 @@ def detection_duration_quantiles(latest: DataFrame, accuracy: int = 10000) -> Da
     q = F.percentile_approx("_d", [0.5, 0.9], accuracy)
     return (d.groupBy("media_source_id").agg(F.count(F.lit(1)).alias("hits"), q.alias("_q"))
             .select("media_source_id", "hits", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")))
+
+
+def event_audience_uplift(minutes: DataFrame, history: DataFrame, weeks: int = 4) -> DataFrame:
+    """Mean audience during each event, and the mean of what the same channels usually have then.
+
+    Usual is the median of the same minute in the ``weeks`` weeks before, as far as it was measured; minutes without any
+    are left out. A channel's minute counts once per event, however many detections show it.
+    """
+    keys, event = ["_t", "_c", "event_datetime"], ["client_id", "sports", "disciplines", "events"]
+    figures = (history.where(F.col("average_audience").isNotNull())
+               .groupBy(text_key("territory").alias("_t"), text_key("channel").alias("_c"), "event_datetime")
+               .agg(F.max("average_audience").cast("double").alias("figure")))
+    shown = minutes.select(*event, text_key("country").alias("_t"), text_key("channel").alias("_c"), "event_datetime").distinct()
+    earlier = F.explode(F.array(*(F.make_dt_interval(F.lit(-7 * w)) for w in range(1, weeks + 1))))
+    usual = (shown.select(*keys).distinct().select("*", earlier.alias("_ago"))
+             .select("_t", "_c", F.col("event_datetime").alias("_at"), (F.col("event_datetime") + F.col("_ago")).alias("event_datetime"))
+             .join(figures, keys).groupBy("_t", "_c", F.col("_at").alias("event_datetime")).agg(F.median("figure").alias("usual")))
+    means = (shown.join(figures, keys).join(usual, keys).groupBy(*event)
+             .agg(F.count(F.lit(1)).alias("minutes"), F.avg("figure").alias("audience_avg"), F.avg("usual").alias("usual_avg")))
+    return means.withColumn("uplift", F.try_divide("audience_avg", "usual_avg"))

@@ -19,9 +19,11 @@ from airtime.operators import exposure as E
 from airtime.operators import hits as H
 from airtime.operators import intervals as I
 from airtime.operators import overlaps as O
+from airtime.operators import published as P
 from airtime.operators import quality as Q
 from airtime.operators import reports as R
 from airtime.operators import sheets as S
+from airtime.operators import sweep as W
 from airtime.plans.audience_table import AudienceTable
 from airtime.plans.full_load import ExposureTables, full_load, refresh_reports, stored_counts
 from airtime.plans.incremental import MinuteState
@@ -77,6 +79,11 @@ def detection_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return E.detection_duration_quantiles(H.hit_latest_version(_src(spark, folder).client_hits))
 
 
+def peak_concurrent_detections(spark: SparkSession, folder: str) -> DataFrame:
+    """Per channel and day: most detections on air at once, and the time with any."""
+    return W.peak_concurrent_detections(H.hit_latest_version(_src(spark, folder).client_hits))
+
+
 # Assets ---------------------------------------------------------------------------------
 
 def asset_metadata_long(spark: SparkSession, folder: str) -> DataFrame:
@@ -248,6 +255,28 @@ def report_restatements(spark: SparkSession, folder: str) -> DataFrame:
     return R.report_restatements(reported(src.client_hits.where(F.col("inserted_utc") < cutoff)), reported(src.client_hits))
 
 
+def live_window_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each asset's live source window was on air in each market."""
+    return W.live_window_coverage(detections(_src(spark, folder), DEFAULT_CLIENT))
+
+
+def event_audience_uplift(spark: SparkSession, folder: str) -> DataFrame:
+    """The audience during each event against the usual one of its channels at that time of the week."""
+    src = _src(spark, folder)
+    rows = AU.attach_audience_filled(detections(src, DEFAULT_CLIENT), src.replace(audience=src.audience_history))
+    return E.event_audience_uplift(rows, src.audience_history)
+
+
+def viewer_hours_as_published(spark: SparkSession, folder: str) -> DataFrame:
+    """Viewer hours per channel and day as each day's report had them, from the workbooks delivered by then."""
+    src = _src(spark, folder)
+    found = stored(detections(src, DEFAULT_CLIENT), "detections")
+    delivered = S.parse_audience_sheet(decode_audience_workbooks(src.audience_workbooks), "workbook_id")
+    names = AU.map_detection_names(found, src).select("client_hit_id", "_aud_t", "_aud_c")
+    return P.viewer_hours_as_published(O.minute_model(AU.attach_audience(found, src)), names, delivered.where(S.is_valid_row()),
+                                       src.audience_workbooks)
+
+
 def asset_exposure(spark: SparkSession, folder: str) -> DataFrame:
     return E.asset_exposure(minutes_for(_src(spark, folder), DEFAULT_CLIENT))
 

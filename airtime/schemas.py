@@ -37,6 +37,8 @@ SOURCE_SCHEMAS: dict[str, StructType] = {
                              ("value", StringType())),
     "audience": _schema(("territory", StringType()), ("channel", StringType()), ("event_datetime", TS),
                         ("event_date", DateType()), ("average_audience", DEC), ("tv_rating", DEC), ("share", DEC)),
+    "audience_history": _schema(("territory", StringType()), ("channel", StringType()), ("event_datetime", TS),
+                        ("event_date", DateType()), ("average_audience", DEC), ("tv_rating", DEC), ("share", DEC)),
     "audience_sheet_rows": _schema(("workbook", StringType()), ("sheet", StringType()), ("sheet_row", LongType()),
                                    ("modified_utc", TS), ("id", StringType()), ("territory", StringType()),
                                    ("channel", StringType()), ("date", StringType()), ("time_minute", StringType()),

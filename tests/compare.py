@@ -10,7 +10,8 @@ from collections import Counter
 import duckdb
 
 TABLES = ["regions", "markets", "media", "channel_mapping", "country_mapping", "hit_processing_parameters",
-          "assets", "metadata_fields", "metadata_field_values", "client_hits", "audience", "audience_sheet_rows", "report_labels"]
+          "assets", "metadata_fields", "metadata_field_values", "client_hits", "audience", "audience_sheet_rows", "report_labels",
+          "audience_history"]
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
