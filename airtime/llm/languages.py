@@ -56,9 +56,9 @@ class LanguageFilters:
     masks: np.ndarray
     false_rates: np.ndarray
 
-    def shares(self, text: str) -> np.ndarray:
-        """For each language, the share of the text's n-grams it contains, corrected for false positives."""
-        first, second = slots(grams(text))
+    def shares(self, codes: np.ndarray) -> np.ndarray:
+        """For each language, the share of a text's n-grams it contains, corrected for false positives."""
+        first, second = slots(codes)
         hits = np.empty(len(self.languages))
         for word, table in enumerate(self.masks):
             both = table[first] & table[second]
@@ -70,9 +70,9 @@ class LanguageFilters:
         """Language, score and number of n-grams."""
         if not text or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, 0
-        shares = self.shares(text)
+        shares = self.shares(codes := grams(text))
         best = int(shares.argmax())
-        return self.languages[best], float(shares[best]), len(grams(text))
+        return self.languages[best], float(shares[best]), len(codes)
 
 
 def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
