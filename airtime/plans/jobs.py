@@ -27,6 +27,7 @@ from airtime.operators import sweep as W
 from airtime.plans.audience_table import AudienceTable
 from airtime.plans.full_load import ExposureTables, full_load, refresh_reports, stored_counts
 from airtime.plans.incremental import MinuteState
+from airtime.plans.nightly import NightlyStore
 from airtime.plans.stages import (DEFAULT_CLIENT, DEFAULT_LOADED_AT, OTHER_CLIENT, detections, minute_rows,
                                     minutes_for, report_channels, reports)
 from airtime.schemas import MINUTE_COLUMNS
@@ -471,6 +472,16 @@ def reload_and_refresh_reports(spark: SparkSession, folder: str) -> DataFrame:
     return refresh_reports(tables, report_channels(src))
 
 
+def nightly_load_all_clients(spark: SparkSession, folder: str) -> DataFrame:
+    """All clients' reports after a night that brings the detections since the cutoff and all delivered workbooks."""
+    src = _src(spark, folder)
+    store = NightlyStore(spark, scratch_dir(spark, "nightly-all"), report_channels(src))
+    early = F.col("inserted_utc") < F.lit(RESTATED_AFTER).cast("timestamp_ntz")
+    store.start(src.replace(client_hits=src.client_hits.where(early)))
+    store.night(src, src.client_hits.where(~early), _ingest_workbooks(src.audience_workbooks))
+    return store.reports()
+
+
 def incremental_minute_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The default client's minute model as known at the cutoff, brought up to date with what was delivered since."""
     src = _src(spark, folder)
