@@ -166,12 +166,12 @@ def similar_groups(rows: DataFrame, vec_id: str = "vec_id", vector: str = "embed
                    .select("a", "b").distinct(), "core-pairs")
     between, linked = _links_between(pairs, cores, nodes, similarity)
 
-    # Stored, so that the joins below are free to split a core or component with a large part of all vectors.
+    # All sides of the joins below are stored, so that these can split a core or component with a large part of all vectors.
     grouped = stored(nodes.select("node", "copies", "least").join(cores, "node", "left").withColumn("core", F.coalesce("core", "node"))
                      .join(components(linked).withColumnRenamed("node", "core"), "core", "left")
                      .withColumn("component", F.coalesce("component", "core")), "vector-groups")
-    sizes = grouped.groupBy("core").agg(F.sum("copies").alias("size"))
-    firsts = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
+    sizes = stored(grouped.groupBy("core").agg(F.sum("copies").alias("size")), "core-sizes")
+    firsts = stored(grouped.groupBy("component").agg(F.min("least").alias("component_id")), "component-ids")
     found = (grouped.join(sizes, "core").join(firsts, "component").join(between, "node", "left")
              .select("node", (F.col("size") - 1 + F.coalesce("between", F.lit(0))).alias("n_links"), "component_id"))
     return placed.select("vec_id", "node").join(found, "node", "left").select(
