@@ -2,7 +2,7 @@
 
 Every rule is a regular expression. The strings it cannot match without are turned into a Boolean query over
 trigrams. An inverted index, trigram to documents, answers the queries, and only the documents found are matched
-against the expression. A rule without mandatory trigrams is matched against every document.
+against the expressions. A rule without mandatory trigrams is matched against every document.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from airtime.llm.common import stored
 
 _MOST_STRINGS = 64
+#: Bits of one bitmap of Spark's bitmap functions, and how many bitmaps are sent to the tasks at most.
+_BITMAP_BITS, _MOST_BITMAPS = 32768, 4096
 
 
 @dataclass(frozen=True)
@@ -110,27 +112,42 @@ def trigram_index(docs: DataFrame, trigrams: list[str], doc_id: str = "doc_id",
     return folded.select("doc_id", F.explode(present).alias("trigram"))
 
 
-def candidate_rules(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES, doc_id: str = "doc_id",
-                    text: str = "text") -> DataFrame:
-    """``doc_id`` and ``kinds``, the indexed rules whose trigram queries the document answers."""
-    queries = {rule.kind: query for rule in rules if (query := trigram_query(rule.pattern))}
-    trigrams = sorted({t for query in queries.values() for condition in query for option in condition for t in option})
+def candidate_documents(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES, doc_id: str = "doc_id",
+                        text: str = "text") -> DataFrame:
+    """The distinct ``doc_id`` of the documents that answer the trigram query of at least one indexed rule."""
+    queries = [query for rule in rules if (query := trigram_query(rule.pattern))]
+    trigrams = sorted({t for query in queries for condition in query for option in condition for t in option})
     if not trigrams:
-        return docs.select(F.col(doc_id).alias("doc_id"), F.array().cast("array<string>").alias("kinds")).limit(0)
+        return docs.select(F.col(doc_id).alias("doc_id")).limit(0)
     postings = stored(trigram_index(docs, trigrams, doc_id, text), "trigrams")
-
-    def answered(query) -> Column:
-        out = F.lit(True)
+    answered = F.lit(False)
+    for query in queries:
+        whole = F.lit(True)
         for condition in query:
-            one = F.lit(False)
-            for option in condition:
-                one = one | (F.size(F.array_except(F.array(*map(F.lit, sorted(option))), "found")) == 0)
-            out = out & one
-        return out
+            whole = whole & F.exists(F.array(*(F.array(*map(F.lit, sorted(option))) for option in condition)),
+                                     lambda option: F.size(F.array_except(option, F.col("found"))) == 0)
+        answered = answered | whole
+    return postings.groupBy("doc_id").agg(F.collect_set("trigram").alias("found")).where(answered).select("doc_id")
+
+
+def _mark_candidates(docs: DataFrame, candidates: DataFrame, doc_id: str, out: str) -> DataFrame:
+    """Add ``out``: true for every candidate and for the few documents that share a candidate's bit.
+
+    Tasks receive bitmaps with 16 bits for each candidate, 16 MB at most, so texts stay where they are read.
+    """
+    candidates = stored(candidates, "secret-candidates")
+    bitmaps = min(_MOST_BITMAPS, candidates.count() * 16 // _BITMAP_BITS + 1)
+
+    def place(key: str) -> tuple[Column, Column]:
+        bit = F.pmod(F.xxhash64(key), F.lit(bitmaps * _BITMAP_BITS))
+        return F.floor(bit / _BITMAP_BITS).cast("int"), F.pmod(bit, F.lit(_BITMAP_BITS))
 
-    kinds = F.array_compact(F.array(*(F.when(answered(query), F.lit(kind)) for kind, query in queries.items())))
-    return (postings.groupBy("doc_id").agg(F.collect_set("trigram").alias("found"))
-            .select("doc_id", kinds.alias("kinds")).where(F.size("kinds") > 0))
+    bitmap, bit = place("doc_id")
+    bits = candidates.groupBy(bitmap.alias("_bitmap")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    bitmap, bit = place(doc_id)
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.coalesce(F.getbit(byte, F.pmod(bit, F.lit(8)).cast("int")) == 1, F.lit(False))
+    return docs.join(F.broadcast(bits), bitmap == F.col("_bitmap"), "left").withColumn(out, marked).drop("_bitmap", "_bits")
 
 
 def _spans(text: Column, rule: SecretRule, order: int) -> Column:
@@ -159,16 +176,15 @@ def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES, doc_id:
     Matches of one rule do not overlap. Null and empty texts have none. Rows that share an id, or have none, are
     matched each by its own text. Every row returns once; a column already named ``out`` is replaced.
     """
-    found = candidate_rules(docs, rules, doc_id, text).select(F.col("doc_id").alias("_doc"), F.col("kinds").alias("_kinds"))
-    joined = docs.join(found, docs[doc_id].eqNullSafe(F.col("_doc")), "left")
+    marked = _mark_candidates(docs, candidate_documents(docs, rules, doc_id, text), doc_id, "_candidate")
     spans = []
     for order, rule in enumerate(rules):
         matches = F.col(text).rlike(rule.pattern)
         if trigram_query(rule.pattern):
-            matches = F.coalesce(F.array_contains("_kinds", rule.kind), F.lit(False)) & matches
+            matches = F.col("_candidate") & matches
         spans.append(F.when(matches, _spans(F.col(text), rule, order))
                      .otherwise(F.array().cast("array<struct<start:int,rank:int,kind:string,end:int>>")))
-    return joined.withColumn(out, F.array_sort(F.concat(*spans))).drop("_doc", "_kinds")
+    return marked.withColumn(out, F.array_sort(F.concat(*spans))).drop("_candidate")
 
 
 def written_spans(spans: Column) -> Column:
