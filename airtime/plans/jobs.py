@@ -241,7 +241,8 @@ def label_bridge_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def event_peak_audience(spark: SparkSession, folder: str) -> DataFrame:
     src = _src(spark, folder)
-    return E.event_peak_audience(minutes_for(src, DEFAULT_CLIENT), detections(src, DEFAULT_CLIENT))
+    found = stored(detections(src, DEFAULT_CLIENT), "detections")
+    return E.event_peak_audience(O.minute_model(AU.attach_audience(found, src)), found)
 
 
 def report_restatements(spark: SparkSession, folder: str) -> DataFrame:
