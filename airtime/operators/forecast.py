@@ -26,13 +26,20 @@ def delivered_minutes(audience: DataFrame) -> DataFrame:
 
 
 def _grid(minutes: DataFrame) -> DataFrame:
-    """Every minute of a channel from its first to its last delivered day."""
+    """Every minute of a channel from its first to its last delivered day.
+
+    Delivered minutes are folded into the calendar by an aggregation. In a join, Spark would take the calendar for as small
+    as the list of days it is made from, and broadcast it.
+    """
+    keys = ["territory", "channel", "event_datetime"]
     days = (minutes.groupBy("territory", "channel").agg(F.min("day").alias("first"), F.max("day").alias("last"))
             .select("territory", "channel", F.explode(F.sequence("first", "last")).alias("day")))
-    full = days.select("*", F.explode(F.sequence(F.lit(0), F.lit(1439))).alias("mod"))
-    full = full.withColumn("event_datetime", plus_minutes(F.col("day").cast("timestamp_ntz"), F.col("mod")))
-    return full.join(minutes.select("territory", "channel", "event_datetime", "aud"),
-                     ["territory", "channel", "event_datetime"], "left")
+    full = days.select("territory", "channel", F.explode(F.sequence(F.lit(0), F.lit(1439))).alias("mod"), "day")
+    calendar = full.select("territory", "channel", plus_minutes(F.col("day").cast("timestamp_ntz"), F.col("mod")).alias("event_datetime"),
+                           F.lit(None).cast("double").alias("aud"), F.lit(True).alias("_due"))
+    delivered = minutes.where(F.col("territory").isNotNull() & F.col("channel").isNotNull()).select(*keys, "aud", F.lit(False).alias("_due"))
+    return (calendar.unionByName(delivered).groupBy(*keys).agg(F.max("aud").alias("aud"), F.max("_due").alias("_due"))
+            .where("_due").select(*keys, date_of("event_datetime").alias("day"), minute_of_day("event_datetime").alias("mod"), "aud"))
 
 
 def _estimates(grid: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from airtime.operators.forecast import forecast_next_day, impute_audience_gaps
+from airtime.operators.forecast import _grid, delivered_minutes, forecast_next_day, impute_audience_gaps
 from airtime.schemas import SOURCE_SCHEMAS
 
 
@@ -58,3 +58,13 @@ def test_forecast_of_a_repeating_day_is_that_day(spark):
     worst = fc.select(F.max(F.abs(F.col("forecast_audience") - (100 + 50 * F.sin(
         2 * math.pi * (F.hour("forecast_datetime") * 60 + F.minute("forecast_datetime")) / 1440) + 2)))).first()[0]
     assert worst < 1.5
+
+
+def test_calendar_of_minutes_is_never_broadcast(spark):
+    # Two made-up minutes far apart: the calendar between them is much larger than what it is made from.
+    ends = _series(spark, 1, {(0, m) for m in range(1, 1440)})
+    later = ends.withColumn("event_datetime", F.expr("event_datetime + interval 60 days"))
+    delivered = _grid(delivered_minutes(ends.unionByName(later).repartition(4))).where("aud is not null")
+    assert delivered.count() == 2
+    delivered.collect()
+    assert "BroadcastExchange" not in delivered._jdf.queryExecution().executedPlan().toString()
