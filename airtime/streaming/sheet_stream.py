@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airtime.operators.sheets import INGESTED_COLUMNS, is_valid_row, latest_delivery, parse_audience_sheet
+from airtime.session import stored
 from airtime.sources.store import ClientStore
 
 QUARANTINE_BUCKETS = 16
@@ -26,7 +27,7 @@ class SheetState:
         self.bad = ClientStore(spark, f"{root.rstrip('/')}/quarantine", partition="bucket")
 
     def apply(self, rows: DataFrame) -> None:
-        parsed = parse_audience_sheet(rows)
+        parsed = stored(parse_audience_sheet(rows), "parsed-sheets")
         bad = (parsed.where(~is_valid_row()).select("workbook", "sheet_row", "modified_utc")
                .withColumn("bucket", F.pmod(F.xxhash64("workbook"), F.lit(QUARANTINE_BUCKETS))))
         # At most QUARANTINE_BUCKETS ids, and the calendar days of one batch, reach the driver.
