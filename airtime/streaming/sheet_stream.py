@@ -27,7 +27,9 @@ class SheetState:
         self.bad = ClientStore(spark, f"{root.rstrip('/')}/quarantine", partition="bucket")
 
     def apply(self, rows: DataFrame) -> None:
-        parsed = stored(parse_audience_sheet(rows), "parsed-sheets")
+        # Typing text cells takes far longer than reading them, and a few small files hold many rows: all cores share them.
+        spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+        parsed = stored(parse_audience_sheet(spread), "parsed-sheets")
         bad = (parsed.where(~is_valid_row()).select("workbook", "sheet_row", "modified_utc")
                .withColumn("bucket", F.pmod(F.xxhash64("workbook"), F.lit(QUARANTINE_BUCKETS))))
         # At most QUARANTINE_BUCKETS ids, and the calendar days of one batch, reach the driver.
@@ -39,8 +41,9 @@ class SheetState:
                              bad_buckets)
 
         day = F.datediff(F.col("event_date"), F.lit("1970-01-01").cast("date")).cast("long")
-        won = latest_delivery(parsed.where(is_valid_row())).withColumn("day", day)
-        days = [r["day"] for r in won.select("day").distinct().collect()]
+        valid = parsed.where(is_valid_row())
+        won = latest_delivery(valid).withColumn("day", day)
+        days = [r["day"] for r in valid.select(day.alias("day")).distinct().collect()]
         if not days:
             return
         if self.days.manifest("delivery").get("schema"):
